@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,9 @@ def lookup_keys(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Colu
                 take: Sequence[str], dim_rows: int | None = None,
                 max_rows: int | None = None,
                 hot_share: float = DEFAULT_HOT_KEY_SHARE,
-                salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                residual: Callable[[DataFrame, DataFrame], Column] | None = None,
+                ) -> DataFrame:
     """Attach ``take`` columns of ``dim`` to every ``fact`` row by key (left join).
 
     A miss or a NULL key keeps the fact row with NULLs; several dimension rows
@@ -62,13 +64,19 @@ def lookup_keys(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Colu
       dimension rows replicated per bucket) and NULL keys are spread by the
       same salt, so no single task receives a hot key's lines. At most
       ``1 / hot_share`` keys can be hot, so the hot-key list is bounded.
+
+    ``residual(probe, lookup)`` adds a non-equi condition (e.g. a validity
+    interval) evaluated on the matched pairs.
     """
     lookup = dim.select(dim_key.alias("_lk"), *take)
     limit = max_rows if max_rows is not None else max_broadcast_rows(fact)
     rows = dim_rows if dim_rows is not None else bounded_count(lookup, limit)
     probe = fact.withColumn("_fk", fact_key)
     if rows <= limit:
-        joined = probe.join(F.broadcast(lookup), probe["_fk"] == lookup["_lk"], "left")
+        cond = probe["_fk"] == lookup["_lk"]
+        if residual is not None:
+            cond = cond & residual(probe, lookup)
+        joined = probe.join(F.broadcast(lookup), cond, "left")
         return joined.drop("_fk", "_lk")
 
     total = probe.count()
@@ -85,10 +93,11 @@ def lookup_keys(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Colu
     salted_lookup = lookup.withColumn(
         "_salt", F.explode(F.when(lk_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
                            .otherwise(F.array(F.lit(0)))))
-    joined = salted_probe.join(
-        salted_lookup,
-        (salted_probe["_fk"] == salted_lookup["_lk"])
-        & (salted_probe["_salt"] == salted_lookup["_salt"]), "left")
+    cond = ((salted_probe["_fk"] == salted_lookup["_lk"])
+            & (salted_probe["_salt"] == salted_lookup["_salt"]))
+    if residual is not None:
+        cond = cond & residual(salted_probe, salted_lookup)
+    joined = salted_probe.join(salted_lookup, cond, "left")
     return joined.drop("_fk", "_lk", "_salt")
 
 
@@ -102,16 +111,22 @@ def find_orphans(fact: DataFrame, key: str) -> DataFrame:
 
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, fact_key: Column,
-                       version_key: Column, at: Column, start: Column, end: Column,
-                       take: Sequence[str]) -> DataFrame:
+                       version_key: Column, at: Column, start: str, end: str,
+                       take: Sequence[str], max_rows: int | None = None) -> DataFrame:
     """Left-join each fact to the versions valid at ``at``: ``start <= at < end``.
 
-    An open ``end`` (NULL) means current. The equi-part of the condition keys
-    the join, so Spark plans a hash or sort-merge join with the range check
-    as a residual filter; a NULL ``at`` matches nothing.
+    An open ``end`` (NULL) means current and a NULL ``at`` matches nothing.
+    The key equality drives the join (broadcast or salted shuffle, see
+    :func:`lookup_keys`) and the interval is a residual condition, so there is
+    no range or cross join.
     """
-    v = versions.select(version_key.alias("_vk"), start.alias("_vs"), end.alias("_ve"), *take)
-    f = facts.withColumn("_fk", fact_key).withColumn("_at", at)
-    cond = ((f["_fk"] == v["_vk"]) & (v["_vs"] <= f["_at"])
-            & (v["_ve"].isNull() | (f["_at"] < v["_ve"])))
-    return f.join(v, cond, "left").drop("_fk", "_at", "_vk", "_vs", "_ve")
+    probe = facts.withColumn("_at", at)
+    versions = versions.select(F.col(start).alias("_vs"), F.col(end).alias("_ve"),
+                               *[F.col(c) for c in take], version_key.alias("_vkey"))
+
+    def valid(p: DataFrame, v: DataFrame) -> Column:
+        return (v["_vs"] <= p["_at"]) & (v["_ve"].isNull() | (p["_at"] < v["_ve"]))
+
+    joined = lookup_keys(probe, versions, fact_key, F.col("_vkey"),
+                         ["_vs", "_ve", *take], max_rows=max_rows, residual=valid)
+    return joined.drop("_at", "_vs", "_ve")
