@@ -47,7 +47,7 @@ def clean_customers(bronze: DataFrame) -> DataFrame:
         "cst_create_date")
 
 
-def decode_customer_columns(df: DataFrame) -> list:
+def decode_customer_columns() -> list:
     """The cleaned name and code columns of a raw customer row (no deduplication)."""
     return [trim_spaces("cst_firstname").alias("cst_firstname"),
             trim_spaces("cst_lastname").alias("cst_lastname"),
@@ -77,11 +77,12 @@ def clean_products(bronze: DataFrame) -> DataFrame:
         F.col("_next_start").alias("prd_end_dt"))
 
 
-def clean_sales(bronze: DataFrame) -> DataFrame:
+def clean_sales(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse the integer dates and repair amount and price from each other.
 
     Both repairs read the raw values of the same line in one projection. No
-    line is dropped and nothing shuffles.
+    line is dropped and nothing shuffles. ``keep`` names extra delivered
+    columns to carry along (e.g. the extract file).
     """
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
     return bronze.select(
@@ -91,7 +92,8 @@ def clean_sales(bronze: DataFrame) -> DataFrame:
         parse_int_date("sls_due_dt").alias("sls_due_dt"),
         repair_amount(s, q, p).alias("sls_sales"),
         F.col(q),
-        repair_price(s, q, p).alias("sls_price"))
+        repair_price(s, q, p).alias("sls_price"),
+        *keep)
 
 
 def clean_demographics(bronze: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
