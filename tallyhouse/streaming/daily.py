@@ -38,7 +38,13 @@ class DailyStreamPaths:
 
 
 def _carried_max(spark: SparkSession, progress: str, batch_id: int):
-    """Latest order date of all batches before ``batch_id`` (None if none)."""
+    """Latest order date of all batches before ``batch_id`` (None if none).
+
+    Every batch records its progress, so only the first batch has nothing to
+    read.
+    """
+    if batch_id == 0:
+        return None
     try:
         state = spark.read.parquet(progress)
     except AnalysisException:
