@@ -12,8 +12,7 @@ import hashlib
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.plans.checks import QUALITY_REPORT_SQL, run_checks, summarize_checks
@@ -46,8 +45,9 @@ def load_bronze_tables(spark: SparkSession, source_dir: str, max_rejects: int |
                        warehouse: Warehouse | None = None) -> tuple[list[tuple], str]:
     """Load the six feeds into a new Bronze snapshot and publish it.
 
-    Each feed is read once for its accepted rows; the row and reject counts
-    are observed during that same write. Over-wide values go to the
+    Each feed is read once for its accepted rows. Both counts are read from
+    Parquet footers (the feed's and the written snapshot's), so counting
+    costs no extra pass over the data. Over-wide values go to the
     quarantine table with feed and column. If any feed has more rejected
     rows than ``max_rejects`` nothing is published and the previous Bronze
     tables stay current. Returns the per-feed counts and the snapshot id.
@@ -57,14 +57,10 @@ def load_bronze_tables(spark: SparkSession, source_dir: str, max_rejects: int |
     tables, report = {}, []
     for feed in FEEDS:
         raw = read_feed(spark, source_dir, feed)
-        fits = fits_widths(feed)
-        obs = Observation(f"load_{feed.name}_{snapshot}")
-        observed = raw.observe(obs, F.count(F.lit(1)).alias("rows"),
-                               F.count(F.when(~fits, 1)).alias("rejected"))
-        tables[feed.name] = wh.write(observed.filter(fits), BRONZE, feed.name, snapshot)
-        metrics = obs.get
-        rejected = int(metrics["rejected"])
-        report.append((feed.name, int(metrics["rows"]) - rejected, rejected))
+        tables[feed.name] = wh.write(raw.filter(fits_widths(feed)), BRONZE, feed.name,
+                                     snapshot)
+        loaded = spark.read.parquet(tables[feed.name]).count()
+        report.append((feed.name, loaded, raw.count() - loaded))
     too_many = [r for r in report if max_rejects is not None and r[2] > max_rejects]
     if too_many:
         raise TooManyRejects(

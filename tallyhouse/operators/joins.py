@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,12 +80,7 @@ def lookup_keys(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Colu
         joined = probe.join(F.broadcast(lookup), cond, "left")
         return joined.drop("_fk", "_lk")
 
-    total = probe.count()
-    threshold = max(1, int(total * hot_share))
-    hot = [r["_fk"] for r in
-           probe.filter(F.col("_fk").isNotNull()).groupBy("_fk").count()
-           .filter(F.col("count") >= threshold)
-           .limit(int(1 / hot_share) + 1).collect()]
+    hot = hot_keys(probe, "_fk", hot_share)
     is_hot = F.col("_fk").isin(hot) if hot else F.lit(False)
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets))
     salted_probe = probe.withColumn(
@@ -101,6 +97,24 @@ def lookup_keys(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Colu
     return joined.drop("_fk", "_lk", "_salt")
 
 
+def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_KEY_SHARE) -> list:
+    """Non-NULL values of ``key`` holding at least ``share`` of the rows of ``df``.
+
+    One pass over ``df``: a grouped count that combines map-side. The
+    per-key counts are kept (memory and disk) for the two small actions that
+    follow; at most ``1 / share`` keys can qualify, so the list is bounded.
+    """
+    counts = df.groupBy(key).count().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        threshold = max(1, int(total * share))
+        return [r[key] for r in
+                counts.filter(F.col(key).isNotNull() & (F.col("count") >= threshold))
+                .limit(int(1 / share) + 1).collect()]
+    finally:
+        counts.unpersist()
+
+
 def find_orphans(fact: DataFrame, key: str) -> DataFrame:
     """Fact rows whose dimension key is NULL, i.e. that matched no dimension row.
 
