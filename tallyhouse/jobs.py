@@ -12,7 +12,9 @@ import hashlib
 from datetime import date
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.plans.checks import QUALITY_REPORT_SQL, run_checks, summarize_checks
@@ -20,10 +22,10 @@ from tallyhouse.plans.gold import (
     GOLD_TABLES_SQL, StarSchema, build_dim_customers, build_dim_products, build_fact_sales)
 from tallyhouse.plans.silver import silver_frames
 from tallyhouse.schemas import (
-    CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES)
-from tallyhouse.sources.feeds import read_feed
+    CATEGORIES, CSV_LAYOUT, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES)
+from tallyhouse.sources.feeds import read_feed, read_feed_csv
 from tallyhouse.sources.storage import Warehouse, new_snapshot_id
-from tallyhouse.sources.widths import fits_widths, width_violations
+from tallyhouse.sources.widths import fits_widths, route_rows, width_violations
 
 BRONZE = "bronze"
 WAREHOUSE = "warehouse"
@@ -181,7 +183,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_
         return spark.createDataFrame([], "check_name string, result_rows bigint, passed boolean")
     if done("refresh_warehouse") is None:
         loaded = done("load_bronze")
-        bronze = {f.name: spark.read.parquet(loaded.tables[f.name]) for f in FEEDS}
+        bronze = {f.name: spark.read.parquet(loaded.tables[f.name]).select(*f.columns)
+                  for f in FEEDS}
         report, snapshot = publish_warehouse(spark, bronze, as_of, wh)
         wh.commit(f"{scope}/refresh_warehouse", snapshot, wh.latest(WAREHOUSE).tables,
                   dict(report))
@@ -223,3 +226,61 @@ UNION ALL SELECT 'gold.fact_sales', count(*) FROM fact_sales
 """
 
 BUILD_WAREHOUSE_SQL = QUALITY_REPORT_SQL
+
+
+def load_bronze_files(spark: SparkSession, source_root: str, max_rejects: int | None = None,
+                      layout: dict[str, str] | None = None,
+                      warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the six delimited extracts into a new Bronze snapshot and publish it.
+
+    One pass per feed: every line is routed (accepted, malformed, over-wide)
+    and written partitioned by its route, so the Bronze table and both
+    quarantines come out of a single scan. Counts are read from the written
+    Parquet footers. A missing feed or more rejected rows than
+    ``max_rejects`` in any feed stops the load before anything is published.
+    Returns (table_name, row_count, rejected) per feed.
+    """
+    wh = warehouse or Warehouse(spark)
+    places = layout or CSV_LAYOUT
+    snapshot = new_snapshot_id()
+    tables, report, malformed, overwide = {}, [], [], []
+    for feed in FEEDS:
+        raw = read_feed_csv(spark, f"{source_root.rstrip('/')}/{places[feed.name]}", feed)
+        staged = wh.write(route_rows(raw, feed), BRONZE, f"{feed.name}_routed", snapshot,
+                          partition_by=("route",))
+        parts = {route: f"{staged}/route={route}" for route in ("ok", "malformed", "overwide")}
+        counts = {route: _count_if_present(spark, path) for route, path in parts.items()}
+        tables[feed.name] = parts["ok"]
+        report.append((feed.name, counts["ok"], counts["malformed"] + counts["overwide"]))
+        if counts["malformed"]:
+            malformed.append(spark.read.parquet(parts["malformed"]).select(
+                F.lit(feed.name).alias("feed"), F.col("_corrupt_record").alias("line")))
+        if counts["overwide"]:
+            overwide.append(width_violations(spark.read.parquet(parts["overwide"]), feed))
+    too_many = [r for r in report if max_rejects is not None and r[2] > max_rejects]
+    if too_many:
+        raise TooManyRejects(
+            "rejected rows above the limit of %d: %s" % (
+                max_rejects, ", ".join(f"{name}={n}" for name, _, n in too_many)))
+    if any(n == 0 for _, n, _ in report):
+        empty = [name for name, n, _ in report if n == 0]
+        for name in empty:
+            feed = next(f for f in FEEDS if f.name == name)
+            tables[name] = wh.write(spark.createDataFrame([], feed.schema), BRONZE, name,
+                                    snapshot)
+    tables[QUARANTINE_TABLE] = wh.write(
+        reduce(DataFrame.unionByName, overwide) if overwide else spark.createDataFrame(
+            [], "feed string, column_name string, value string, length int, width int"),
+        BRONZE, QUARANTINE_TABLE, snapshot)
+    tables["malformed_lines"] = wh.write(
+        reduce(DataFrame.unionByName, malformed) if malformed else spark.createDataFrame(
+            [], "feed string, line string"), BRONZE, "malformed_lines", snapshot)
+    wh.commit(BRONZE, snapshot, tables, {name: n for name, n, _ in report})
+    return _counts_frame(spark, report, "table_name string, row_count bigint, rejected bigint")
+
+
+def _count_if_present(spark: SparkSession, path: str) -> int:
+    try:
+        return spark.read.parquet(path).count()
+    except AnalysisException:
+        return 0

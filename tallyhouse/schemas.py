@@ -80,6 +80,20 @@ CATEGORIES = Feed(
     {"id": 25, "cat": 25, "subcat": 25, "maintenance": 25},
 )
 
+#: Where each feed's delimited extract files sit under a source folder
+#: (glob patterns; the sales feed may be split over many extract files).
+CSV_LAYOUT = {
+    "crm_cust_info": "source_crm/cust_info*.csv",
+    "crm_prd_info": "source_crm/prd_info*.csv",
+    "crm_sales_details": "source_crm/sales_details*.csv",
+    "erp_cust_az12": "source_erp/CUST_AZ12*.csv",
+    "erp_loc_a101": "source_erp/LOC_A101*.csv",
+    "erp_px_cat_g1v2": "source_erp/PX_CAT_G1V2*.csv",
+}
+
+#: Columns that are not in the extract files but derived while loading them.
+DERIVED_ON_LOAD = {"crm_sales_details": ("src_file",)}
+
 #: The six feeds in load order.
 FEEDS: tuple[Feed, ...] = (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES)
 FEEDS_BY_NAME = {f.name: f for f in FEEDS}

@@ -8,8 +8,10 @@ drifting extract fails loudly instead of changing types silently.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyhouse.schemas import FEEDS, FEEDS_BY_NAME, Feed
+from tallyhouse.schemas import DERIVED_ON_LOAD, FEEDS, FEEDS_BY_NAME, Feed
 
 
 def feed_path(source_dir: str, feed: Feed | str) -> str:
@@ -31,16 +33,19 @@ def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 def read_feed_csv(spark: SparkSession, path: str, feed: Feed | str,
                   encoding: str | None = None, line_sep: str | None = "\r\n",
                   mode: str = "PERMISSIVE") -> DataFrame:
-    """Typed, positional load of a comma-separated extract.
+    """Typed, positional load of comma-separated extract files.
 
-    One header line is skipped and fields bind by position. No quote character
-    is recognised (quotes are data) and an empty field is NULL. In
-    ``PERMISSIVE`` mode a row that breaks the declared types gets all-NULL
-    typed fields and its text in ``_corrupt_record``; see
-    :func:`tallyhouse.sources.widths.split_csv_rejects`.
+    One header line is skipped and fields bind by position. No quote
+    character is recognised (quotes are data), outer spaces are kept and an
+    empty field is NULL. In ``PERMISSIVE`` mode a line with a wrong type, too
+    few or too many fields keeps its text in ``_corrupt_record``. Columns
+    derived on load (the sales ``src_file``) come from the file name.
     """
     f = FEEDS_BY_NAME[feed] if isinstance(feed, str) else feed
-    schema = f.schema
+    derived = DERIVED_ON_LOAD.get(f.name, ())
+    fields = [x for x in f.schema.fields if x.name not in derived]
+    if mode == "PERMISSIVE":
+        fields.append(T.StructField("_corrupt_record", T.StringType()))
     reader = (spark.read.option("header", True)
               .option("quote", "")
               .option("escape", "")
@@ -53,8 +58,9 @@ def read_feed_csv(spark: SparkSession, path: str, feed: Feed | str,
     if line_sep:
         reader = reader.option("lineSep", line_sep)
     if mode == "PERMISSIVE":
-        from pyspark.sql import types as T
-        schema = T.StructType(list(schema.fields) +
-                              [T.StructField("_corrupt_record", T.StringType())])
         reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
-    return reader.schema(schema).csv(path)
+    df = reader.schema(T.StructType(fields)).csv(path)
+    extra = ["_corrupt_record"] if mode == "PERMISSIVE" else []
+    cols = [F.col("_metadata.file_name").alias(c) if c in derived else F.col(c)
+            for c in f.columns]
+    return df.select(*cols, *extra)

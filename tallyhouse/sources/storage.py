@@ -54,10 +54,14 @@ class Warehouse:
     def snapshot_path(self, layer: str, table: str, snapshot: str) -> str:
         return f"{self.root}/{layer}/{table}/{snapshot}"
 
-    def write(self, df: DataFrame, layer: str, table: str, snapshot: str) -> str:
+    def write(self, df: DataFrame, layer: str, table: str, snapshot: str,
+              partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as a new, not yet visible snapshot; returns its path."""
         path = self.snapshot_path(layer, table, snapshot)
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def commit(self, scope: str, snapshot: str, tables: dict[str, str],

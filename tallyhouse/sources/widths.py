@@ -52,14 +52,13 @@ def width_violations(df: DataFrame, feed: Feed | str) -> DataFrame:
                     F.col("width").cast("int").alias("width")))
 
 
-def split_csv_rejects(raw: DataFrame, feed: Feed | str) -> tuple[DataFrame, DataFrame]:
-    """Split a permissive CSV load into (good typed rows, malformed raw lines).
+def route_rows(raw: DataFrame, feed: Feed | str) -> DataFrame:
+    """Tag each row of a permissive delimited load: ok, malformed or overwide.
 
-    The frame must be cached or checkpointed first: Spark refuses queries that
-    only read ``_corrupt_record`` of an uncached CSV scan.
+    ``malformed`` rows broke the declared types or field count (their text is
+    in ``_corrupt_record``); ``overwide`` rows parsed but break a width.
     """
     f = _feed(feed)
-    good = raw.filter(F.col("_corrupt_record").isNull()).select(*f.columns)
-    bad = raw.filter(F.col("_corrupt_record").isNotNull()).select(
-        F.lit(f.name).alias("feed"), F.col("_corrupt_record").alias("line"))
-    return good, bad
+    route = (F.when(F.col("_corrupt_record").isNotNull(), F.lit("malformed"))
+             .when(~fits_widths(f), F.lit("overwide")).otherwise(F.lit("ok")))
+    return raw.withColumn("route", route)
