@@ -26,13 +26,17 @@ def surrogate_key(df: DataFrame, name: str, order: Sequence[Column],
 
     ``order`` must be a total order up to exact duplicates (which may take
     their numbers in any order). The key column comes first.
+    ``num_partitions`` fixes the number of ranges; by default the session's
+    shuffle partitions, coalesced by adaptive execution.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (df.repartitionByRange(max(n, 1), *order)
-              .sortWithinPartitions(*order)
-              .checkpoint(eager=True))
+    # Without an explicit count, adaptive execution sizes the ranges from the
+    # real data; coalescing merges neighbouring ranges, so partition order
+    # stays the global order.
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
+              else df.repartitionByRange(*order))
+    staged = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     rid = F.monotonically_increasing_id()
     positioned = staged.withColumn("_rid", rid)
     part = F.shiftright(F.col("_rid"), _POSITION_BITS)

@@ -14,7 +14,7 @@ from tests.conftest import data_dir
 from tests.oracle import normalized
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8, 50])
+@pytest.mark.parametrize("partitions", [None, 1, 3, 8, 50])
 def test_surrogate_key_is_dense_and_ordered(spark, partitions):
     # Made-up rows with duplicates and NULLs to cover ties and NULL ordering.
     rows = [(i % 7 if i % 5 else None, f"k{i % 3}") for i in range(200)]
