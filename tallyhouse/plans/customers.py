@@ -194,7 +194,8 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
 
 # Reference SQL (DuckDB dialect) over the raw feeds registered as views.
 
-CUSTOMER_HISTORY_SCD2_SQL = "WITH " + ACCEPTED_FEEDS_SQL + """,
+#: CTEs (to follow other CTEs) numbering the distinct versions of each customer id.
+CUSTOMER_VERSIONS_CTES = """,
 v AS (SELECT DISTINCT * FROM bronze_crm_cust_info WHERE cst_id IS NOT NULL),
 o AS (SELECT *, row_number() OVER w AS version, lead(cst_create_date) OVER w AS valid_to,
              lead(1) OVER w IS NULL AS is_current
@@ -202,7 +203,9 @@ o AS (SELECT *, row_number() OVER w AS version, lead(cst_create_date) OVER w AS
       WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date ASC NULLS FIRST,
                    cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST,
                    cst_lastname DESC NULLS LAST, cst_marital_status DESC NULLS LAST,
-                   cst_gndr DESC NULLS LAST))
+                   cst_gndr DESC NULLS LAST))"""
+
+CUSTOMER_HISTORY_SELECT = """
 SELECT cst_id, version::INTEGER AS version, cst_key, trim(cst_firstname, ' ') AS cst_firstname,
        trim(cst_lastname, ' ') AS cst_lastname,
        CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single'
@@ -213,4 +216,19 @@ SELECT cst_id, version::INTEGER AS version, cst_key, trim(cst_firstname, ' ') AS
 FROM o
 """
 
+CUSTOMER_HISTORY_SCD2_SQL = ("WITH " + ACCEPTED_FEEDS_SQL + CUSTOMER_VERSIONS_CTES
+                             + CUSTOMER_HISTORY_SELECT)
+
 UPSERT_CUSTOMER_STATE_SQL = "WITH " + SILVER_TABLES_SQL + " SELECT * FROM silver_crm_cust_info"
+
+FACT_SALES_CUSTOMER_POINT_IN_TIME_SQL = (
+    "WITH " + SILVER_TABLES_SQL + CUSTOMER_VERSIONS_CTES + ",\nh AS ("
+    + CUSTOMER_HISTORY_SELECT + ")" + """
+SELECT s.sls_ord_num AS order_number, s.sls_cust_id AS customer_id,
+       s.sls_order_dt AS order_date, h.version, h.cst_key AS customer_number,
+       h.cst_marital_status AS marital_status, h.cst_gndr AS gender,
+       s.sls_sales AS sales_amount
+FROM silver_crm_sales_details s
+LEFT JOIN h ON h.cst_id = s.sls_cust_id AND h.valid_from <= s.sls_order_dt
+           AND (h.valid_to IS NULL OR s.sls_order_dt < h.valid_to)
+""")

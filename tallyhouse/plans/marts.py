@@ -301,6 +301,35 @@ def calendar(sales: DataFrame) -> DataFrame:
         F.element_at(names, F.month(d)).alias("month_name"))
 
 
+def monthly_line_sales(star: StarSchema) -> DataFrame:
+    """Lines, units and revenue per (order month, decoded product line)."""
+    return (with_product(star, ["product_line"])
+            .groupBy(month_start("order_date").alias("order_month"), "product_line")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.sum("quantity").cast("bigint").alias("units"),
+                 F.sum("sales_amount").alias("revenue")))
+
+
+def sales_with_customer_version(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Each clean sales line with the customer version valid on its order date.
+
+    A version is valid from its create date up to the next version's; a
+    version without a create date never matches. Lines with no valid version
+    keep NULL version fields.
+    """
+    matched = point_in_time_join(
+        sales, history, F.col("sls_cust_id"), F.col("cst_id"), F.col("sls_order_dt"),
+        "valid_from", "valid_to",
+        ["version", "cst_key", "cst_marital_status", "cst_gndr"])
+    return matched.select(F.col("sls_ord_num").alias("order_number"),
+                          F.col("sls_cust_id").alias("customer_id"),
+                          F.col("sls_order_dt").alias("order_date"), "version",
+                          F.col("cst_key").alias("customer_number"),
+                          F.col("cst_marital_status").alias("marital_status"),
+                          F.col("cst_gndr").alias("gender"),
+                          F.col("sls_sales").alias("sales_amount"))
+
+
 def copurchase_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products bought in the same order, in at least ``min_orders`` orders.
 
@@ -402,6 +431,21 @@ def fact_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
                                silver_products(spark, source_dir))
 
 
+def sales_by_product_line_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales per product line."""
+    return monthly_line_sales(star_from_feeds(spark, source_dir))
+
+
+def fact_sales_customer_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines with the customer version valid at order time."""
+    from tallyhouse.plans.customers import version_history
+    from tallyhouse.plans.bronze import bronze_table
+    from tallyhouse.schemas import CUSTOMERS
+    return sales_with_customer_version(
+        silver_sales(spark, source_dir),
+        version_history(bronze_table(spark, source_dir, CUSTOMERS)))
+
+
 def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar covering the order dates."""
     return calendar(silver_sales(spark, source_dir))
@@ -590,3 +634,11 @@ SELECT (year(date) * 10000 + month(date) * 100 + day(date))::INTEGER AS date_key
        strftime(date, '%B') AS month_name
 FROM d
 """
+
+SALES_BY_PRODUCT_LINE_MONTH_SQL = "WITH " + GOLD_TABLES_SQL + """
+SELECT date_trunc('month', f.order_date)::DATE AS order_month, p.product_line,
+       count(*)::BIGINT AS lines, sum(f.quantity)::BIGINT AS units,
+       sum(f.sales_amount) AS revenue
+FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
@@ -66,7 +66,9 @@ def clean_products(bronze: DataFrame) -> DataFrame:
     ties = _asc(["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"])
     closed = close_intervals(bronze, [natural_key("prd_key")], "prd_start_dt", ties,
                              "_next_start")
+    extra = [c for c in bronze.columns if c.startswith("_")]
     return closed.select(
+        *extra,
         "prd_id",
         split_category_id("prd_key").alias("cat_id"),
         split_product_number("prd_key").alias("prd_key"),
@@ -77,6 +79,24 @@ def clean_products(bronze: DataFrame) -> DataFrame:
         F.col("_next_start").alias("prd_end_dt"))
 
 
+def product_versions(bronze: DataFrame) -> DataFrame:
+    """Product history: every version with its number, validity and current flag.
+
+    Versions are numbered within the full delivered key in the same order
+    that rebuilds the end dates, so ``valid_to`` is the next version's start
+    and the open version is the one the product dimension uses.
+    """
+    ties = _asc(["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"])
+    w = Window.partitionBy(natural_key("prd_key")).orderBy(
+        F.col("prd_start_dt").asc_nulls_first(), *ties)
+    return (clean_products(bronze.withColumn("_version", F.row_number().over(w)))
+            .select(F.col("prd_key").alias("product_number"), "cat_id",
+                    F.col("_version").cast("int").alias("version"), "prd_id", "prd_nm",
+                    "prd_cost", "prd_line", F.col("prd_start_dt").alias("valid_from"),
+                    F.col("prd_end_dt").alias("valid_to"),
+                    F.col("prd_end_dt").isNull().alias("is_current")))
+
+
 def clean_sales(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse the integer dates and repair amount and price from each other.
 
@@ -160,6 +180,11 @@ def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_locations(bronze_table(spark, source_dir, LOCATIONS))
 
 
+def product_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product version history with validity intervals."""
+    return product_versions(bronze_table(spark, source_dir, PRODUCTS))
+
+
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP product categories, unchanged."""
     return clean_categories(bronze_table(spark, source_dir, CATEGORIES))
@@ -248,3 +273,20 @@ SILVER_SALES_SQL = _silver_sql("crm_sales_details")
 SILVER_DEMOGRAPHICS_SQL = _silver_sql("erp_cust_az12")
 SILVER_LOCATIONS_SQL = _silver_sql("erp_loc_a101")
 SILVER_CATEGORIES_SQL = _silver_sql("erp_px_cat_g1v2")
+
+PRODUCT_HISTORY_SCD2_SQL = "WITH " + ACCEPTED_FEEDS_SQL + """
+SELECT rtrim(substr(prd_key, 7), ' ') AS product_number,
+       replace(substr(prd_key, 1, 5), '-', '_') AS cat_id,
+       row_number() OVER w::INTEGER AS version, prd_id, prd_nm,
+       coalesce(prd_cost, 0) AS prd_cost,
+       CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
+            WHEN 'S' THEN 'OtherSales' WHEN 'T' THEN 'Touring' ELSE 'N/A' END AS prd_line,
+       prd_start_dt AS valid_from, lead(prd_start_dt) OVER w AS valid_to,
+       lead(prd_start_dt) OVER w IS NULL AS is_current
+FROM bronze_crm_prd_info
+WINDOW w AS (PARTITION BY upper(rtrim(prd_key, ' '))
+             ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST,
+                      prd_key ASC NULLS FIRST, prd_nm ASC NULLS FIRST,
+                      prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST,
+                      prd_end_dt ASC NULLS FIRST)
+"""

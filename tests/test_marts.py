@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyhouse.plans import marts
+from tallyhouse.plans import customers, marts, silver
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -30,6 +30,11 @@ CASES = {
     "fact_sales_point_in_time": (marts.fact_sales_point_in_time,
                                  marts.FACT_SALES_POINT_IN_TIME_SQL),
     "date_dimension": (marts.date_dimension, marts.DATE_DIMENSION_SQL),
+    "sales_by_product_line_month": (marts.sales_by_product_line_month,
+                                    marts.SALES_BY_PRODUCT_LINE_MONTH_SQL),
+    "fact_sales_customer_point_in_time": (marts.fact_sales_customer_point_in_time,
+                                          customers.FACT_SALES_CUSTOMER_POINT_IN_TIME_SQL),
+    "product_history_scd2": (silver.product_history_scd2, silver.PRODUCT_HISTORY_SCD2_SQL),
 }
 
 
