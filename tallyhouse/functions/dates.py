@@ -18,10 +18,20 @@ def valid_int_date(c: Column | str) -> Column:
 
 
 def parse_int_date(c: Column | str) -> Column:
-    """Read a ``yyyymmdd`` integer; anything but eight digits or a real date is NULL."""
+    """Read a ``yyyymmdd`` integer; anything but eight digits or a real date is NULL.
+
+    The parts are taken apart arithmetically and checked against the
+    calendar (month 1-12, day within the month, leap years included) before
+    a date is built, so no string is formatted or parsed per row.
+    """
     col = _col(c)
-    return F.when(col.between(10000101, 99991231),
-                  F.try_to_date(col.cast("string"), "yyyyMMdd"))
+    year = F.floor(col / 10000).cast("int")
+    month = F.pmod(F.floor(col / 100), F.lit(100)).cast("int")
+    day = F.pmod(col, F.lit(100)).cast("int")
+    plausible = col.between(10000101, 99991231) & month.between(1, 12) & (day >= 1)
+    first = F.make_date(year, month, F.lit(1))
+    return F.when(plausible & (day <= F.dayofmonth(F.last_day(first))),
+                  F.date_add(first, day - 1))
 
 
 def null_after(c: Column | str, as_of: date) -> Column:
