@@ -51,3 +51,8 @@ def age_in_years(birth: Column | str, on: Column | str) -> Column:
 def month_start(c: Column | str) -> Column:
     """First day of the month of a date."""
     return F.trunc(_col(c), "month")
+
+
+def stamp_load_date(df, column: str, as_of: date):
+    """Add the run date as a load-date column."""
+    return df.withColumn(column, F.lit(as_of))

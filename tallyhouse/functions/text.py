@@ -78,6 +78,11 @@ def standardize_country(c: Column | str,
     return expr.otherwise(t)
 
 
+def fill_null(c: Column | str, value) -> Column:
+    """Replace NULL by ``value``; every other value, negatives included, is kept."""
+    return F.coalesce(_col(c), F.lit(value))
+
+
 def prefer_source(master: Column | str, fallback: Column | str) -> Column:
     """Master value unless it is N/A; then the fallback; then N/A."""
     m = _col(master)

@@ -21,8 +21,10 @@ from tallyhouse.plans.checks import QUALITY_REPORT_SQL, run_checks, summarize_ch
 from tallyhouse.plans.gold import (
     GOLD_TABLES_SQL, StarSchema, build_dim_customers, build_dim_products, build_fact_sales)
 from tallyhouse.plans.silver import silver_frames
+from tallyhouse.operators.projections import conform_schema
 from tallyhouse.schemas import (
-    CATEGORIES, CSV_LAYOUT, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES)
+    CATEGORIES, CSV_LAYOUT, CUSTOMERS, DEMOGRAPHICS, FEEDS, GOLD_SCHEMAS, LOCATIONS, PRODUCTS,
+    SALES, SILVER_SCHEMAS)
 from tallyhouse.sources.feeds import read_feed, read_feed_csv
 from tallyhouse.sources.storage import Warehouse, new_snapshot_id
 from tallyhouse.sources.widths import fits_widths, route_rows, width_violations
@@ -90,28 +92,37 @@ def publish_warehouse(spark: SparkSession, bronze: dict[str, DataFrame],
     """Rebuild the six Silver tables and the three Gold tables, then publish all nine.
 
     Silver is written first and read back, so Gold is computed from the
-    stored tables rather than from the cleansing lineage. Only after every
-    write succeeded is one commit record appended.
+    stored tables rather than from the cleansing lineage. Every table is
+    conformed to its declared schema. Only after every write succeeded is one
+    commit record appended; the nine tables are then registered as views
+    (``silver_crm_cust_info`` ... ``gold_fact_sales``).
     """
     wh = warehouse or Warehouse(spark)
     snapshot = new_snapshot_id()
     silver = silver_frames(bronze, as_of)
     paths = {}
     for qualified, feed in SILVER_TABLES.items():
-        paths[qualified] = wh.write(silver[feed], "silver", feed, snapshot)
+        paths[qualified] = wh.write(conform_schema(silver[feed], SILVER_SCHEMAS[feed]),
+                                    "silver", feed, snapshot)
     stored = {feed: spark.read.parquet(paths[q]) for q, feed in SILVER_TABLES.items()}
     customers, n_customers = build_dim_customers(
         stored[CUSTOMERS.name], stored[DEMOGRAPHICS.name], stored[LOCATIONS.name])
     products, n_products = build_dim_products(stored[PRODUCTS.name], stored[CATEGORIES.name])
-    paths["gold.dim_customers"] = wh.write(customers, "gold", "dim_customers", snapshot)
-    paths["gold.dim_products"] = wh.write(products, "gold", "dim_products", snapshot)
+    paths["gold.dim_customers"] = wh.write(
+        conform_schema(customers, GOLD_SCHEMAS["dim_customers"]), "gold", "dim_customers",
+        snapshot)
+    paths["gold.dim_products"] = wh.write(
+        conform_schema(products, GOLD_SCHEMAS["dim_products"]), "gold", "dim_products",
+        snapshot)
     fact = build_fact_sales(stored[SALES.name],
                             spark.read.parquet(paths["gold.dim_products"]),
                             spark.read.parquet(paths["gold.dim_customers"]),
                             n_products, n_customers)
-    paths["gold.fact_sales"] = wh.write(fact, "gold", "fact_sales", snapshot)
+    paths["gold.fact_sales"] = wh.write(conform_schema(fact, GOLD_SCHEMAS["fact_sales"]),
+                                        "gold", "fact_sales", snapshot)
     counts = {name: spark.read.parquet(path).count() for name, path in paths.items()}
     wh.commit(WAREHOUSE, snapshot, paths, counts)
+    wh.publish_views(WAREHOUSE)
     return [(name, counts[name]) for name in paths], snapshot
 
 

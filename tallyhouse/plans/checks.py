@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.functions.text import natural_key
-from tallyhouse.operators.aggregates import duplicate_keys
+from tallyhouse.operators.aggregates import distinct_values, duplicate_keys
 from tallyhouse.operators.joins import find_orphans
 from tallyhouse.plans.gold import (
     GOLD_TABLES_SQL, StarSchema, build_star, current_product_rows, customer_rows)
@@ -37,8 +37,8 @@ def gender_pairs(ci: DataFrame, ca: DataFrame) -> DataFrame:
     """
     demo = ca.select(natural_key("cid").alias("_ca_key"), "gen")
     base = ci.select("cst_gndr", natural_key("cst_key").alias("_key"))
-    return (base.join(demo, base["_key"] == demo["_ca_key"], "left")
-            .select("cst_gndr", "gen").distinct())
+    return distinct_values(base.join(demo, base["_key"] == demo["_ca_key"], "left"),
+                           ["cst_gndr", "gen"])
 
 
 def products_multiplied(pi: DataFrame, pc: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.functions.text import natural_key, prefer_source
-from tallyhouse.operators.joins import checked_broadcast, lookup_keys
+from tallyhouse.operators.joins import checked_broadcast, enrich_left, lookup_keys
 from tallyhouse.operators.keys import surrogate_key
+from tallyhouse.operators.projections import current_rows, project_rename
 from tallyhouse.plans.silver import SILVER_TABLES_SQL, silver_from_feeds
 from tallyhouse.schemas import (
     CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES)
@@ -30,6 +31,22 @@ PRODUCT_COLUMNS = ["product_id", "product_number", "product_name", "category_id"
                    "start_date"]
 
 
+#: Silver column -> Gold column of the product dimension, in output order.
+PRODUCT_NAMES = {
+    "prd_id": "product_id", "prd_key": "product_number", "prd_nm": "product_name",
+    "cat_id": "category_id", "cat": "category", "subcat": "subcategory",
+    "maintenance": "maintenance", "prd_cost": "cost", "prd_line": "product_line",
+    "prd_start_dt": "start_date",
+}
+#: Silver column -> Gold column of the sales fact, in output order.
+FACT_NAMES = {
+    "sls_ord_num": "order_number", "product_key": "product_key",
+    "customer_key": "customer_key", "sls_order_dt": "order_date",
+    "sls_ship_dt": "shipping_date", "sls_due_dt": "due_date", "sls_sales": "sales_amount",
+    "sls_quantity": "quantity", "sls_price": "price",
+}
+
+
 @dataclass
 class StarSchema:
     """The three Gold tables of one build, with the dimensions' row counts."""
@@ -50,8 +67,8 @@ def customer_rows(ci: DataFrame, ca: DataFrame, la: DataFrame) -> DataFrame:
     demo = ca.select(natural_key("cid").alias("_ca_key"), "bdate", "gen")
     loc = la.select(natural_key("cid").alias("_la_key"), "cntry")
     base = ci.withColumn("_key", natural_key("cst_key"))
-    return (base.join(demo, base["_key"] == demo["_ca_key"], "left")
-            .join(loc, base["_key"] == loc["_la_key"], "left")
+    with_demo = enrich_left(base, demo, base["_key"] == demo["_ca_key"])
+    return (enrich_left(with_demo, loc, with_demo["_key"] == loc["_la_key"])
             .drop("_key", "_ca_key", "_la_key"))
 
 
@@ -84,24 +101,14 @@ def current_product_rows(pi: DataFrame, pc: DataFrame) -> DataFrame:
     """
     cats = checked_broadcast(pc.select(natural_key("id").alias("_cat_key"),
                                        "cat", "subcat", "maintenance"))
-    current = pi.filter(F.col("prd_end_dt").isNull())
-    return (current.join(cats, natural_key(current["cat_id"]) == cats["_cat_key"], "left")
+    current = current_rows(pi, "prd_end_dt")
+    return (enrich_left(current, cats, natural_key(current["cat_id"]) == cats["_cat_key"])
             .drop("_cat_key"))
 
 
 def build_dim_products(pi: DataFrame, pc: DataFrame) -> tuple[DataFrame, int]:
     """Product dimension and its row count, keyed by start date then product number."""
-    rows = current_product_rows(pi, pc).select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        F.col("maintenance"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"))
+    rows = project_rename(current_product_rows(pi, pc), PRODUCT_NAMES)
     order = [F.col("start_date").asc_nulls_first(), F.col("product_number").asc_nulls_first()]
     order += [F.col(c).asc_nulls_first() for c in PRODUCT_COLUMNS
               if c not in ("start_date", "product_number")]
@@ -122,14 +129,7 @@ def build_fact_sales(sd: DataFrame, products: DataFrame, customers: DataFrame,
     with_both = lookup_keys(with_product, customers, F.col("sls_cust_id"),
                             F.col("customer_id"), ["customer_key"],
                             dim_rows=customer_rows_)
-    return with_both.select(
-        F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"))
+    return project_rename(with_both, FACT_NAMES)
 
 
 def build_star(silver: dict[str, DataFrame]) -> StarSchema:

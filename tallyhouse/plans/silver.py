@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
-from tallyhouse.functions.dates import null_after, parse_int_date
+from tallyhouse.functions.dates import null_after, parse_int_date, stamp_load_date
 from tallyhouse.functions.money import repair_amount, repair_price
 from tallyhouse.functions.text import (
-    GENDER_CODES, MARITAL_STATUS_CODES, PRODUCT_LINE_CODES, decode_code, natural_key,
+    GENDER_CODES, MARITAL_STATUS_CODES, PRODUCT_LINE_CODES, decode_code, fill_null, natural_key,
     remove_separator, split_category_id, split_product_number, standardize_country,
     strip_prefix, trim_spaces)
 from tallyhouse.operators.history import close_intervals, latest_per_key
@@ -73,7 +73,7 @@ def clean_products(bronze: DataFrame) -> DataFrame:
         split_category_id("prd_key").alias("cat_id"),
         split_product_number("prd_key").alias("prd_key"),
         "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
+        fill_null("prd_cost", 0).alias("prd_cost"),
         decode_code("prd_line", PRODUCT_LINE_CODES).alias("prd_line"),
         "prd_start_dt",
         F.col("_next_start").alias("prd_end_dt"))
@@ -118,11 +118,11 @@ def clean_sales(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def clean_demographics(bronze: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Strip a leading NAS, null future birth dates, decode gender, stamp the load date."""
-    return bronze.select(
+    cleaned = bronze.select(
         strip_prefix("cid", "NAS").alias("cid"),
         null_after("bdate", as_of).alias("bdate"),
-        decode_code("gen", GENDER_CODES).alias("gen"),
-        F.lit(as_of).alias("createdate"))
+        decode_code("gen", GENDER_CODES).alias("gen"))
+    return stamp_load_date(cleaned, "createdate", as_of)
 
 
 def clean_locations(bronze: DataFrame) -> DataFrame:

@@ -92,3 +92,20 @@ class Warehouse:
         if commit is None or name not in commit.tables:
             raise KeyError(f"{scope}.{name} has not been published")
         return self.spark.read.parquet(commit.tables[name])
+
+    def publish_views(self, scope: str, prefix: str = "") -> list[str]:
+        """Register every table of the newest ``scope`` commit as a temporary view.
+
+        Dots in table names become underscores (``gold.fact_sales`` ->
+        ``gold_fact_sales``); views are replaced, so they always show one
+        consistent publication.
+        """
+        commit = self.latest(scope)
+        if commit is None:
+            return []
+        names = []
+        for name, path in commit.tables.items():
+            view = prefix + name.replace(".", "_").replace("/", "_")
+            self.spark.read.parquet(path).createOrReplaceTempView(view)
+            names.append(view)
+        return names

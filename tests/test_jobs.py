@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.plans import bronze, checks, gold
-from tallyhouse.schemas import FEEDS
+from tallyhouse.schemas import FEEDS, GOLD_SCHEMAS, SILVER_SCHEMAS
 from tallyhouse.sources.storage import Warehouse
 from tests.conftest import data_dir
 from tests.oracle import assert_same, normalized
@@ -45,6 +45,10 @@ def test_refresh_is_repeatable(spark, warehouse):
     again = {n: rows(wh.table("warehouse", n)) for n in wh.latest("warehouse").tables}
     assert tables == again
     assert_same(wh.table("warehouse", "gold.fact_sales"), SMALL, gold.FACT_SALES_SQL)
+    for name, schema in GOLD_SCHEMAS.items():
+        assert spark.table(f"gold_{name}").schema == schema
+    for name, schema in SILVER_SCHEMAS.items():
+        assert spark.table(f"silver_{name}").schema == schema
 
 
 def test_build_resumes_after_stop(spark, warehouse):
