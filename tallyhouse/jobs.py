@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
-from tallyhouse.plans.checks import QUALITY_REPORT_SQL, run_checks, summarize_checks
+from tallyhouse.plans.checks import (
+    QUALITY_REPORT_SQL, keep_check_rows, run_checks, summarize_checks)
 from tallyhouse.plans.gold import (
     GOLD_TABLES_SQL, StarSchema, build_dim_customers, build_dim_products, build_fact_sales)
 from tallyhouse.plans.silver import silver_frames
@@ -146,14 +147,12 @@ def run_quality_checks(spark: SparkSession, warehouse: Warehouse, as_of: date =
                       spark.read.parquet(published.tables["gold.fact_sales"]),
                       published.counts["gold.dim_customers"],
                       published.counts["gold.dim_products"])
+    stored = keep_check_rows(run_checks(silver, star), warehouse)
     snapshot = new_snapshot_id()
-    paths = {name: warehouse.write(rows, "checks", name, snapshot)
-             for name, rows in run_checks(silver, star).items()}
-    stored = {name: spark.read.parquet(path) for name, path in paths.items()}
-    paths["quality_report"] = warehouse.write(summarize_checks(stored).coalesce(1),
-                                              "checks", "quality_report", snapshot)
-    warehouse.commit("checks", snapshot, paths)
-    return paths["quality_report"]
+    path = warehouse.write(summarize_checks(stored).coalesce(1), "checks", "quality_report",
+                           snapshot)
+    warehouse.commit("checks/report", snapshot, {"quality_report": path})
+    return path
 
 
 def _run_key(source_dir: str, as_of: date, max_rejects: int | None) -> str:

@@ -118,11 +118,32 @@ def check_product_fk(spark: SparkSession, source_dir: str,
     return unknown_products(build_star(silver_from_feeds(spark, source_dir, as_of)).fact_sales)
 
 
+def keep_check_rows(results: dict[str, DataFrame], warehouse) -> dict[str, DataFrame]:
+    """Store each check's offending rows as a published snapshot; return them as stored.
+
+    Counting the stored rows reads Parquet footers, so the report does not
+    evaluate any check twice.
+    """
+    from tallyhouse.sources.storage import new_snapshot_id
+    snapshot = new_snapshot_id()
+    paths = {name: warehouse.write(rows, "checks", name, snapshot)
+             for name, rows in results.items()}
+    warehouse.commit("checks", snapshot, paths)
+    spark = next(iter(results.values())).sparkSession
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
 def quality_report(spark: SparkSession, source_dir: str,
                    as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Row count and verdict of each of the five checks."""
+    """Row count and verdict of each of the five checks; their rows are kept.
+
+    The offending rows of every check are written under the warehouse's
+    ``checks`` scope for inspection before the report is built from them.
+    """
+    from tallyhouse.sources.storage import Warehouse
     silver = silver_from_feeds(spark, source_dir, as_of)
-    return summarize_checks(run_checks(silver, build_star(silver)))
+    kept = keep_check_rows(run_checks(silver, build_star(silver)), Warehouse(spark))
+    return summarize_checks(kept)
 
 
 # Reference SQL (DuckDB dialect) over the raw feeds registered as views.

@@ -60,6 +60,6 @@ def test_build_resumes_after_stop(spark, warehouse):
     assert_same(resumed, SMALL, checks.QUALITY_REPORT_SQL)
     wh = Warehouse(spark)
     kept = wh.latest("checks")
-    assert set(kept.tables) >= set(checks.CHECK_NAMES)
+    assert set(kept.tables) == set(checks.CHECK_NAMES)
     assert wh.table("checks", "check_product_fk").filter(
         F.col("product_key").isNotNull()).count() == 0

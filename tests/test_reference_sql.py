@@ -36,7 +36,7 @@ CASES = {
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, dataset):
+def test_matches_reference_sql(spark, warehouse, name, dataset):
     query, sql = CASES[name]
     folder = data_dir(dataset)
     assert_same(query(spark, folder), folder, sql)
