@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,7 +67,17 @@ def watermarks(lines: DataFrame, carried, lateness: timedelta) -> DataFrame:
 def daily_batch(batch: DataFrame, batch_id: int, paths: DailyStreamPaths,
                 lateness: timedelta = ALLOWED_LATENESS) -> None:
     spark = batch.sparkSession
-    lines = clean_sales(batch.filter(fits_widths(SALES)), keep=("src_file",))
+    # Three outputs and two small actions read this batch: scan its files once.
+    lines = clean_sales(batch.filter(fits_widths(SALES)), keep=("src_file",)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_daily_outputs(spark, lines, batch_id, paths, lateness)
+    finally:
+        lines.unpersist()
+
+
+def _write_daily_outputs(spark: SparkSession, lines: DataFrame, batch_id: int,
+                         paths: DailyStreamPaths, lateness: timedelta) -> None:
     carried = _carried_max(spark, paths.progress, batch_id)
     marks = watermarks(lines, carried, lateness)
     # One row per file of this micro-batch (bounded by maxFilesPerTrigger).

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.silver import clean_sales
@@ -42,11 +43,16 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     own slice with the same rows instead of appending them twice.
     """
     fits = fits_widths(SALES)
-    (width_violations(batch.filter(~fits), SALES)
-     .write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}"))
-    clean = clean_sales(batch.filter(fits).dropDuplicates(SALES.columns), keep=("src_file",))
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("src_file").parquet(paths.table))
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (width_violations(batch.filter(~fits), SALES)
+         .write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}"))
+        clean = clean_sales(batch.filter(fits).dropDuplicates(SALES.columns),
+                            keep=("src_file",))
+        (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("src_file").parquet(paths.table))
+    finally:
+        batch.unpersist()
 
 
 def run_sales_ingest(spark: SparkSession, paths: IngestPaths,
