@@ -146,6 +146,26 @@ def star_from_feeds(spark: SparkSession, source_dir: str,
     return build_star(silver_from_feeds(spark, source_dir, as_of))
 
 
+def star_from_warehouse(spark: SparkSession, warehouse=None) -> StarSchema:
+    """The star schema of the newest warehouse publication.
+
+    Marts built on it read the stored Gold tables instead of rebuilding and
+    re-keying the dimensions; the dimension row counts come from the commit.
+    """
+    from tallyhouse.sources.storage import Warehouse
+    wh = warehouse or Warehouse(spark)
+    commit = wh.latest("warehouse")
+    if commit is None:
+        raise RuntimeError("the warehouse has not been published yet")
+
+    def table(name: str) -> DataFrame:
+        return spark.read.parquet(commit.tables[name])
+
+    return StarSchema(table("gold.dim_customers"), table("gold.dim_products"),
+                      table("gold.fact_sales"), commit.counts["gold.dim_customers"],
+                      commit.counts["gold.dim_products"])
+
+
 def dim_customers(spark: SparkSession, source_dir: str,
                   as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Customer dimension built from the raw feeds."""

@@ -63,3 +63,12 @@ def test_build_resumes_after_stop(spark, warehouse):
     assert set(kept.tables) == set(checks.CHECK_NAMES)
     assert wh.table("checks", "check_product_fk").filter(
         F.col("product_key").isNotNull()).count() == 0
+
+
+def test_marts_over_the_published_star(spark, warehouse):
+    from tallyhouse.plans import marts
+    from tallyhouse.plans.gold import star_from_warehouse
+    jobs.refresh_warehouse(spark, SMALL)
+    star = star_from_warehouse(spark)
+    assert_same(marts.monthly_category_sales(star), SMALL, marts.SALES_BY_MONTH_CATEGORY_SQL)
+    assert_same(marts.rfm(star), SMALL, marts.RFM_SCORES_SQL)
