@@ -110,3 +110,32 @@ def test_dates_parse_only_real_eight_digit_values(spark):
     got = [r[0] for r in df.select(parse_int_date("d")).collect()]
     assert got == [dt.date(2024, 2, 29), None, None, None, None, None, None,
                    dt.date(1000, 1, 1), dt.date(9999, 12, 31)]
+
+
+@pytest.mark.parametrize("big", [1_000, 3])
+def test_itemset_support_matches_brute_force(spark, monkeypatch, big):
+    import itertools
+    import random
+
+    from tallyhouse.operators import itemsets
+    monkeypatch.setattr(itemsets, "BIG_BASKET", big)
+    monkeypatch.setattr(itemsets, "SPREAD", 4)
+    rng = random.Random(7)
+    # Made-up baskets of one to eight products, one of them much larger.
+    baskets = {f"B{i}": rng.sample(range(12), rng.randint(1, 8)) for i in range(60)}
+    baskets["HUGE"] = list(range(12))
+    rows = [(b, f"P{p:02d}") for b, items in baskets.items() for p in items]
+    df = spark.createDataFrame(rows, "basket string, item string")
+    want_pairs, want_triples = {}, {}
+    for items in baskets.values():
+        names = sorted(f"P{p:02d}" for p in items)
+        for pair in itertools.combinations(names, 2):
+            want_pairs[pair] = want_pairs.get(pair, 0) + 1
+        for triple in itertools.combinations(names, 3):
+            want_triples[triple] = want_triples.get(triple, 0) + 1
+    pairs = itemsets.pair_support(df, 4)
+    got_pairs = {(r[0], r[1]): r[2] for r in pairs.collect()}
+    assert got_pairs and got_pairs == {k: v for k, v in want_pairs.items() if v >= 4}
+    got_triples = {(r[0], r[1], r[2]): r[3] for r in
+                   itemsets.triple_support(df, pairs, 4).collect()}
+    assert got_triples and got_triples == {k: v for k, v in want_triples.items() if v >= 4}
