@@ -238,7 +238,7 @@ UNION ALL SELECT 'gold.fact_sales', count(*) FROM fact_sales
 BUILD_WAREHOUSE_SQL = QUALITY_REPORT_SQL
 
 
-def load_bronze_files(spark: SparkSession, source_root: str, max_rejects: int | None = None,
+def load_bronze_files(spark: SparkSession, source_dir: str, max_rejects: int | None = None,
                       layout: dict[str, str] | None = None,
                       warehouse: Warehouse | None = None) -> DataFrame:
     """Load the six delimited extracts into a new Bronze snapshot and publish it.
@@ -255,7 +255,7 @@ def load_bronze_files(spark: SparkSession, source_root: str, max_rejects: int |
     snapshot = new_snapshot_id()
     tables, report, malformed, overwide = {}, [], [], []
     for feed in FEEDS:
-        raw = read_feed_csv(spark, f"{source_root.rstrip('/')}/{places[feed.name]}", feed)
+        raw = read_feed_csv(spark, f"{source_dir.rstrip('/')}/{places[feed.name]}", feed)
         staged = wh.write(route_rows(raw, feed), BRONZE, f"{feed.name}_routed", snapshot,
                           partition_by=("route",))
         parts = {route: f"{staged}/route={route}" for route in ("ok", "malformed", "overwide")}
