@@ -64,15 +64,21 @@ def unknown_products(fact: DataFrame) -> DataFrame:
 
 
 def run_checks(silver: dict[str, DataFrame], star: StarSchema) -> dict[str, DataFrame]:
-    """All five checks over one build, by check name."""
+    """All five checks over one build, by check name.
+
+    Both foreign-key checks read the fact once: lines missing either key are
+    materialized (a small share of the fact) and each check filters them.
+    """
     ci, ca, la = silver[CUSTOMERS.name], silver[DEMOGRAPHICS.name], silver[LOCATIONS.name]
+    orphans = star.fact_sales.filter(
+        F.col("customer_key").isNull() | F.col("product_key").isNull()).checkpoint()
     return {
         "check_customer_unique": customers_multiplied(ci, ca, la),
         "profile_gender_sources": gender_pairs(ci, ca),
         "check_product_unique": products_multiplied(silver[PRODUCTS.name],
                                                     silver[CATEGORIES.name]),
-        "check_customer_fk": unknown_customers(star.fact_sales),
-        "check_product_fk": unknown_products(star.fact_sales),
+        "check_customer_fk": unknown_customers(orphans),
+        "check_product_fk": unknown_products(orphans),
     }
 
 
