@@ -46,6 +46,40 @@ def enrich_left(base: DataFrame, lookup: DataFrame, on: Column) -> DataFrame:
     return base.join(lookup, on, "left")
 
 
+def enrich_left_skewed(base: DataFrame, lookup: DataFrame, base_key: Column,
+                       lookup_key: Column, max_rows: int | None = None,
+                       hot_share: float = DEFAULT_HOT_KEY_SHARE,
+                       salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+    """Left equi-join that survives a hot key on the *lookup* side.
+
+    Same result as :func:`enrich_left` on the key equality. A lookup side of
+    at most ``max_rows`` rows is broadcast. Otherwise keys holding at least
+    ``hot_share`` of the lookup rows are split: their lookup rows are spread
+    over ``salt_buckets`` buckets and each base row with such a key is
+    replicated once per bucket and inner-joined (the key is known to match,
+    so no NULL row is invented); all other rows take a plain shuffle join.
+    """
+    lk = lookup.withColumn("_ek", lookup_key)
+    limit = max_rows if max_rows is not None else max_broadcast_rows(base)
+    b = base.withColumn("_bk", base_key)
+    if bounded_count(lk, limit) <= limit:
+        return b.join(F.broadcast(lk), b["_bk"] == lk["_ek"], "left").drop("_bk", "_ek")
+    hot = hot_keys(lk, "_ek", hot_share)
+    if not hot:
+        return b.join(lk, b["_bk"] == lk["_ek"], "left").drop("_bk", "_ek")
+    base_hot = F.col("_bk").isin(hot)
+    cold_base = b.filter(~base_hot | F.col("_bk").isNull())
+    cold_lk = lk.filter(~F.col("_ek").isin(hot))
+    cold = cold_base.join(cold_lk, cold_base["_bk"] == cold_lk["_ek"], "left")
+    hot_base = b.filter(base_hot).withColumn(
+        "_s", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    hot_lk = lk.filter(F.col("_ek").isin(hot)).withColumn(
+        "_s2", F.pmod(F.xxhash64(*[F.col(c) for c in lookup.columns]), F.lit(salt_buckets)))
+    warm = hot_base.join(hot_lk, (hot_base["_bk"] == hot_lk["_ek"])
+                         & (hot_base["_s"] == hot_lk["_s2"])).drop("_s", "_s2")
+    return cold.unionByName(warm).drop("_bk", "_ek")
+
+
 def lookup_keys(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Column,
                 take: Sequence[str], dim_rows: int | None = None,
                 max_rows: int | None = None,

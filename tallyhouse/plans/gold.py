@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.functions.text import natural_key, prefer_source
-from tallyhouse.operators.joins import checked_broadcast, enrich_left, lookup_keys
+from tallyhouse.operators.joins import (
+    checked_broadcast, enrich_left, enrich_left_skewed, lookup_keys)
 from tallyhouse.operators.keys import surrogate_key
 from tallyhouse.operators.projections import current_rows, project_rename
 from tallyhouse.plans.silver import SILVER_TABLES_SQL, silver_from_feeds
@@ -62,13 +63,14 @@ def customer_rows(ci: DataFrame, ca: DataFrame, la: DataFrame) -> DataFrame:
     """CRM customers left-joined to every matching ERP demographics and location row.
 
     Keys match ignoring case and trailing spaces; several matches multiply a
-    customer, a miss gives NULLs.
+    customer, a miss gives NULLs. An ERP key shared by a large share of the
+    rows (a junk or blank key) is spread over salted buckets.
     """
     demo = ca.select(natural_key("cid").alias("_ca_key"), "bdate", "gen")
     loc = la.select(natural_key("cid").alias("_la_key"), "cntry")
     base = ci.withColumn("_key", natural_key("cst_key"))
-    with_demo = enrich_left(base, demo, base["_key"] == demo["_ca_key"])
-    return (enrich_left(with_demo, loc, with_demo["_key"] == loc["_la_key"])
+    with_demo = enrich_left_skewed(base, demo, F.col("_key"), F.col("_ca_key"))
+    return (enrich_left_skewed(with_demo, loc, F.col("_key"), F.col("_la_key"))
             .drop("_key", "_ca_key", "_la_key"))
 
 

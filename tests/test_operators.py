@@ -139,3 +139,17 @@ def test_itemset_support_matches_brute_force(spark, monkeypatch, big):
     got_triples = {(r[0], r[1], r[2]): r[3] for r in
                    itemsets.triple_support(df, pairs, 4).collect()}
     assert got_triples and got_triples == {k: v for k, v in want_triples.items() if v >= 4}
+
+
+@pytest.mark.parametrize("max_rows", [100_000, 0])
+def test_skew_safe_enrichment_equals_a_plain_left_join(spark, max_rows):
+    from tallyhouse.operators.joins import enrich_left_skewed
+    # Made-up rows: key "J" is a junk key holding most lookup rows; NULL keys on both sides.
+    base = spark.createDataFrame([(i, ["J", "A", "B", None, "Z"][i % 5]) for i in range(50)],
+                                 "id int, k string")
+    lookup = spark.createDataFrame(
+        [("J", i) for i in range(400)] + [("A", 1), ("A", 2), ("B", 3), (None, 4)],
+        "lk string, v int")
+    got = enrich_left_skewed(base, lookup, F.col("k"), F.col("lk"), max_rows=max_rows)
+    want = base.join(lookup, base["k"] == lookup["lk"], "left")
+    assert normalized(got.collect()) == normalized(want.collect())

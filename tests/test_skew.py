@@ -17,11 +17,12 @@ def no_broadcast(spark):
 
 
 @pytest.mark.parametrize("query,sql", [
+    (gold.dim_customers, gold.DIM_CUSTOMERS_SQL),
     (gold.fact_sales, gold.FACT_SALES_SQL),
     (marts.sales_by_country_year, marts.SALES_BY_COUNTRY_YEAR_SQL),
     (marts.fact_sales_point_in_time, marts.FACT_SALES_POINT_IN_TIME_SQL),
     (profiling.orphan_sales_by_reason, profiling.ORPHAN_SALES_BY_REASON_SQL),
-], ids=["fact_sales", "sales_by_country_year", "fact_sales_point_in_time",
+], ids=["dim_customers", "fact_sales", "sales_by_country_year", "fact_sales_point_in_time",
         "orphan_sales_by_reason"])
 def test_salted_joins_match_reference_sql(spark, no_broadcast, query, sql):
     folder = data_dir("odd")
