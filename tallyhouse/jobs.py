@@ -46,34 +46,55 @@ def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
     return spark.createDataFrame(rows, schema)
 
 
+def _write_routed(spark: SparkSession, wh: Warehouse, routed: DataFrame, feed,
+                  snapshot: str) -> tuple[str, dict[str, int]]:
+    """Write one feed's rows partitioned by ``route``; return the accepted path and counts.
+
+    Counts come from the written Parquet footers. A feed without accepted
+    rows gets an empty table of its declared schema.
+    """
+    staged = wh.write(routed, BRONZE, f"{feed.name}_routed", snapshot, partition_by=("route",))
+    counts = {route: _count_if_present(spark, f"{staged}/route={route}")
+              for route in ("ok", "malformed", "overwide")}
+    accepted = f"{staged}/route=ok"
+    if counts["ok"] == 0:
+        accepted = wh.write(spark.createDataFrame([], feed.schema), BRONZE, feed.name, snapshot)
+    return accepted, counts | {"_staged": staged}
+
+
 def load_bronze_tables(spark: SparkSession, source_dir: str, max_rejects: int | None = None,
                        warehouse: Warehouse | None = None) -> tuple[list[tuple], str]:
     """Load the six feeds into a new Bronze snapshot and publish it.
 
-    Each feed is read once for its accepted rows. Both counts are read from
-    Parquet footers (the feed's and the written snapshot's), so counting
-    costs no extra pass over the data. Over-wide values go to the
-    quarantine table with feed and column. If any feed has more rejected
-    rows than ``max_rejects`` nothing is published and the previous Bronze
-    tables stay current. Returns the per-feed counts and the snapshot id.
+    One scan per feed: every row is tagged accepted or over-wide and written
+    partitioned by that tag, so the Bronze table and the quarantine come out
+    of the same pass, and both counts are read from Parquet footers.
+    Over-wide values go to the quarantine table with feed and column. If any
+    feed has more rejected rows than ``max_rejects`` nothing is published and
+    the previous Bronze tables stay current. Returns the per-feed counts and
+    the snapshot id.
     """
     wh = warehouse or Warehouse(spark)
     snapshot = new_snapshot_id()
-    tables, report = {}, []
+    tables, report, overwide = {}, [], []
     for feed in FEEDS:
         raw = read_feed(spark, source_dir, feed)
-        tables[feed.name] = wh.write(raw.filter(fits_widths(feed)), BRONZE, feed.name,
-                                     snapshot)
-        loaded = spark.read.parquet(tables[feed.name]).count()
-        report.append((feed.name, loaded, raw.count() - loaded))
+        routed = raw.withColumn("route", F.when(fits_widths(feed), F.lit("ok"))
+                                .otherwise(F.lit("overwide")))
+        tables[feed.name], counts = _write_routed(spark, wh, routed, feed, snapshot)
+        report.append((feed.name, counts["ok"], counts["overwide"]))
+        if counts["overwide"]:
+            overwide.append(width_violations(
+                spark.read.parquet(f"{counts['_staged']}/route=overwide"), feed))
     too_many = [r for r in report if max_rejects is not None and r[2] > max_rejects]
     if too_many:
         raise TooManyRejects(
             "rejected rows above the limit of %d: %s" % (
                 max_rejects, ", ".join(f"{name}={n}" for name, _, n in too_many)))
-    rejects = reduce(DataFrame.unionByName,
-                     [width_violations(read_feed(spark, source_dir, f), f) for f in FEEDS])
-    tables[QUARANTINE_TABLE] = wh.write(rejects, BRONZE, QUARANTINE_TABLE, snapshot)
+    tables[QUARANTINE_TABLE] = wh.write(
+        reduce(DataFrame.unionByName, overwide) if overwide else spark.createDataFrame(
+            [], "feed string, column_name string, value string, length int, width int"),
+        BRONZE, QUARANTINE_TABLE, snapshot)
     counts = {name: n for name, n, _ in report}
     counts.update({f"{name}.rejected": r for name, _, r in report})
     wh.commit(BRONZE, snapshot, tables, counts)
@@ -256,28 +277,21 @@ def load_bronze_files(spark: SparkSession, source_dir: str, max_rejects: int | N
     tables, report, malformed, overwide = {}, [], [], []
     for feed in FEEDS:
         raw = read_feed_csv(spark, f"{source_dir.rstrip('/')}/{places[feed.name]}", feed)
-        staged = wh.write(route_rows(raw, feed), BRONZE, f"{feed.name}_routed", snapshot,
-                          partition_by=("route",))
-        parts = {route: f"{staged}/route={route}" for route in ("ok", "malformed", "overwide")}
-        counts = {route: _count_if_present(spark, path) for route, path in parts.items()}
-        tables[feed.name] = parts["ok"]
+        tables[feed.name], counts = _write_routed(spark, wh, route_rows(raw, feed), feed,
+                                                  snapshot)
+        staged = counts["_staged"]
         report.append((feed.name, counts["ok"], counts["malformed"] + counts["overwide"]))
         if counts["malformed"]:
-            malformed.append(spark.read.parquet(parts["malformed"]).select(
+            malformed.append(spark.read.parquet(f"{staged}/route=malformed").select(
                 F.lit(feed.name).alias("feed"), F.col("_corrupt_record").alias("line")))
         if counts["overwide"]:
-            overwide.append(width_violations(spark.read.parquet(parts["overwide"]), feed))
+            overwide.append(width_violations(
+                spark.read.parquet(f"{staged}/route=overwide"), feed))
     too_many = [r for r in report if max_rejects is not None and r[2] > max_rejects]
     if too_many:
         raise TooManyRejects(
             "rejected rows above the limit of %d: %s" % (
                 max_rejects, ", ".join(f"{name}={n}" for name, _, n in too_many)))
-    if any(n == 0 for _, n, _ in report):
-        empty = [name for name, n, _ in report if n == 0]
-        for name in empty:
-            feed = next(f for f in FEEDS if f.name == name)
-            tables[name] = wh.write(spark.createDataFrame([], feed.schema), BRONZE, name,
-                                    snapshot)
     tables[QUARANTINE_TABLE] = wh.write(
         reduce(DataFrame.unionByName, overwide) if overwide else spark.createDataFrame(
             [], "feed string, column_name string, value string, length int, width int"),
