@@ -1,11 +1,11 @@
 """Connected components of an undirected graph with DataFrame joins.
 
-Minimum-label propagation: every node starts with its own id as label and
-repeatedly takes the smallest label among itself and its neighbours. After
-as many rounds as the longest shortest path in a component, all its nodes
-share the component's smallest node id. Each round is a join and an
-aggregation; its result is written to a reliable checkpoint so the lineage
-stays one round long and a lost executor recomputes at most one round.
+Two steps alternate. The *large star* points every larger neighbour of a node at
+the smallest node it knows, the *small star* does the same for a node and its
+smaller neighbours. Long chains fold in half each round, so the number of
+rounds grows with the logarithm of a component's size, and the links end as
+stars around each component's smallest node. Each round is written to a
+reliable checkpoint, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -16,23 +16,40 @@ from pyspark.sql import functions as F
 from tallyhouse.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200
-                         ) -> DataFrame:
-    """(id, component) for every node; ``edges`` has columns src, dst."""
-    checkpoint_dir(nodes.sparkSession)
-    links = (edges.select("src", "dst")
-             .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-             .filter(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = nodes.select("id", F.col("id").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = (links.join(labels, links["src"] == labels["id"])
-                   .select(links["dst"].alias("id"), labels["component"]))
-        updated = (labels.unionByName(offered).groupBy("id")
-                   .agg(F.min("component").alias("component")).checkpoint())
-        previous = labels.select("id", F.col("component").alias("_before"))
-        changed = (updated.join(previous, "id")
-                   .filter(F.col("component") != F.col("_before")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("_least"))
+    return (both.join(least, "src").filter(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.least("src", "_least").alias("dst")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("src").agg(F.min("dst").alias("_least"))
+    moved = (links.join(least, "src").filter(F.col("dst") != F.col("_least"))
+             .select(F.col("dst").alias("src"), F.col("_least").alias("dst")))
+    return least.select("src", F.col("_least").alias("dst")).union(moved).distinct()
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(id, component) for every node with a link that isn't its component's smallest.
+
+    ``edges`` has columns src and dst of one orderable type; direction,
+    repetition, loops and nulls don't matter.
+    """
+    checkpoint_dir(edges.sparkSession)
+    links = (edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .filter((F.col("src") != F.col("dst")) & edges["src"].isNotNull()
+                     & edges["dst"].isNotNull()).distinct().checkpoint())
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == before or state[0] == 0:
+            return links.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+        before = state
+        links = _small_star(_large_star(links)).checkpoint()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, component) for every node; the component is its smallest node id."""
+    return (nodes.select("id").distinct().join(component_roots(edges), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
