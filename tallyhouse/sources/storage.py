@@ -1,12 +1,13 @@
 """Warehouse storage: immutable table snapshots published through a commit log.
 
 Every write goes to a fresh snapshot folder ``<root>/<layer>/<table>/<id>``.
-Nothing is visible until a commit record naming the snapshots is appended to
-``<root>/_commits``; readers always resolve the newest record. Publishing a
+Nothing is visible until a commit record naming the snapshots is written under
+``<root>/_commits/<scope>``; readers always resolve the newest record. Publishing a
 set of tables is therefore atomic (one record), a failed run leaves the
 previous tables readable, and no table is ever overwritten while being read.
-Commit records are single small JSON files written through Spark's output
-committer, so they appear all at once on any Hadoop-compatible file system.
+Each commit record is a small JSON file in a folder of its own, written through
+Spark's output committer: it appears all at once on any Hadoop-compatible file
+system, and jobs that publish at the same time don't touch each other's files.
 """
 
 from __future__ import annotations
@@ -64,20 +65,26 @@ class Warehouse:
         writer.parquet(path)
         return path
 
+    def _log(self, scope: str) -> str:
+        return f"{self.root}/_commits/scope={scope}"
+
     def commit(self, scope: str, snapshot: str, tables: dict[str, str],
                counts: dict[str, int] | None = None) -> Commit:
         """Publish ``tables`` (name -> snapshot path) under ``scope`` in one record."""
         record = [(scope, snapshot, int(time.time() * 1000), dict(tables),
                    {k: int(v) for k, v in (counts or {}).items()})]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(f"{self.root}/_commits"))
+         .write.json(f"{self._log(scope)}/{new_snapshot_id()}"))
         return Commit(scope, snapshot, dict(tables), dict(counts or {}))
 
     def latest(self, scope: str) -> Commit | None:
         """The newest commit of ``scope``, or None."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except AnalysisException:
+            log = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                   .json(self._log(scope)))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = (log.filter(F.col("scope") == scope)
                .orderBy(F.col("committed_at").desc(), F.col("snapshot").desc()).first())
