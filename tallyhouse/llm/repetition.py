@@ -27,6 +27,8 @@ def repeated_windows(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
     if len(words) < 3:
         return marked
     inside = np.flatnonzero(owners[2:] == owners[:-2])
+    if not len(inside):
+        return marked
     keys = mix(words[:-2] + np.uint64(3) * mix(words[1:-1]) + np.uint64(7) * mix(
         words[2:] + np.uint64(1)))[inside]
     keys = mix(keys + owners[inside].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
