@@ -144,8 +144,8 @@ def _decoded(block: bytes, digest: str | None, keep: bool) -> dict:
             "payload": body if keep else None, "problem": problem}
 
 
-def _parse(record: bytes, keep: bool) -> dict | None:
-    """A record as a row; None if the block is shorter than declared."""
+def _parse(record: bytes, keep: bool) -> tuple[dict | None, bytes]:
+    """A record as a row, and what follows it; no row if its block isn't complete."""
     head, _, block = record.partition(b"\r\n\r\n")
     fields = {}
     for line in head.decode("utf-8", "replace").split("\r\n"):
@@ -154,8 +154,8 @@ def _parse(record: bytes, keep: bool) -> dict | None:
             fields[name.strip().lower()] = value.strip()
     size = int(fields.get("content-length", 0))
     if len(block) < size:
-        return None
-    block = block[:size]
+        return None, record
+    block, rest = block[:size], block[size:]
     number = lambda name: int(fields[name]) if name in fields else None
     digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
     row = {"page_id": number("page-id"), "record_type": fields.get("warc-type"),
@@ -167,7 +167,7 @@ def _parse(record: bytes, keep: bool) -> dict | None:
         row["block"] = block
     elif row["record_type"] == "response":
         row |= _decoded(block, digest, keep)
-    return row
+    return row, rest.removeprefix(_NEXT) if rest.startswith(_NEXT) else b""
 
 
 def _rows(rows: list[dict], names: list[str]) -> pd.DataFrame:
@@ -194,10 +194,14 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                     open_record, part = b"", part[len(_VERSION):]
                 # A payload may itself contain what separates records.
                 record = open_record + _NEXT + part if open_record else part
-                row = _parse(record, payloads)
-                open_record = b"" if row else record
-                if row and row["record_type"] in ("response", "revisit", "continuation"):
-                    rows.append(row)
+                # Nor does the text source find every separator that lies across its buffers.
+                while record:
+                    row, record = _parse(record, payloads)
+                    if row is None:
+                        break
+                    if row["record_type"] in ("response", "revisit", "continuation"):
+                        rows.append(row)
+                open_record = record
             yield _rows(rows, _NAMES)
         if open_record:
             yield _rows([{"problem": "cut off", "origin": str(uuid.uuid4())}], _NAMES)
