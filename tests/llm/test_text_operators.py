@@ -122,6 +122,15 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert [r["payload_bytes"] for r in back if r["payload_digest"] == digest] == [45_000]
 
 
+def test_records_that_were_not_separated_are_both_read():
+    one, two = (next(warc._records(i, "u", b"x" * i, warc.base32_sha1(b"x" * i), None, False,
+                                   1_000, "2025-01-01T00:00:00Z")) for i in (1, 2))
+    row, rest = warc._parse(one.removeprefix(b"WARC/1.1\r\n") + b"\r\n\r\n" + two, True)
+    assert (row["page_id"], row["payload"]) == (1, b"x")
+    row, rest = warc._parse(rest, True)
+    assert (row["page_id"], row["payload"], rest) == (2, b"xx", b"")
+
+
 def test_missing_segment_is_reported(spark, tmp_path):
     pages = rows(spark, [(1, "u", "x" * 5_000)], "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "a"), segment_bytes=1_000)
