@@ -156,10 +156,13 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: date = DEFAUL
     return _counts_frame(spark, report, "table_name string, row_count bigint")
 
 
-def run_quality_checks(spark: SparkSession, warehouse: Warehouse, as_of: date = DEFAULT_AS_OF
-                       ) -> str:
-    """Run the five checks on the published tables, keep their rows, publish a report."""
-    published = warehouse.latest(WAREHOUSE)
+def run_quality_checks(spark: SparkSession, warehouse: Warehouse, as_of: date = DEFAULT_AS_OF,
+                       published: str | None = None) -> str:
+    """Run the five checks on the published tables, keep their rows, publish a report.
+
+    ``published`` names a snapshot of the warehouse; by default the newest.
+    """
+    published = warehouse.latest(WAREHOUSE, published)
     if published is None:
         raise RuntimeError("the warehouse has not been published yet")
     silver = {feed: spark.read.parquet(published.tables[q]) for q, feed in SILVER_TABLES.items()}
@@ -190,22 +193,28 @@ def build_warehouse(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_
     """Load Bronze, refresh Silver and Gold, run the checks; resumable by stage.
 
     Each finished stage is recorded under the run's id (by default derived
-    from the source folder, run date and reject limit). A rerun skips the
-    recorded stages and resumes at the first unfinished one, reading the
-    snapshots the earlier stages published, so it ends with the same tables
-    and report as an uninterrupted run. ``stop_after`` ends the run after the
-    named stage.
+    from the source folder, run date and reject limit). If the last run with
+    this id was interrupted, a rerun resumes at its first unfinished stage,
+    reading the snapshots that its own earlier stages published, so it ends
+    with the same tables and report as an uninterrupted run. After a finished
+    run the next one loads everything anew. ``stop_after`` ends the run after
+    the named stage.
     """
     wh = Warehouse(spark)
     run = run_id or _run_key(source_dir, as_of, max_rejects)
     scope = f"build/{run}"
 
+    finished = wh.latest(f"{scope}/quality_report")
+
     def done(stage: str):
-        return wh.latest(f"{scope}/{stage}")
+        """The stage's commit, unless it belongs to a run that has finished."""
+        commit = wh.latest(f"{scope}/{stage}")
+        old = commit and finished and commit.snapshot <= finished.snapshot
+        return None if old else commit
 
     if done("load_bronze") is None:
         report, snapshot = load_bronze_tables(spark, source_dir, max_rejects, wh)
-        bronze_commit = wh.latest(BRONZE)
+        bronze_commit = wh.latest(BRONZE, snapshot)
         counts = {f"{name}.loaded": n for name, n, _ in report}
         counts.update({f"{name}.rejected": r for name, _, r in report})
         wh.commit(f"{scope}/load_bronze", snapshot,
@@ -217,12 +226,13 @@ def build_warehouse(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_
         bronze = {f.name: spark.read.parquet(loaded.tables[f.name]).select(*f.columns)
                   for f in FEEDS}
         report, snapshot = publish_warehouse(spark, bronze, as_of, wh)
-        wh.commit(f"{scope}/refresh_warehouse", snapshot, wh.latest(WAREHOUSE).tables,
+        wh.commit(f"{scope}/refresh_warehouse", snapshot,
+                  wh.latest(WAREHOUSE, snapshot).tables,
                   dict(report))
     if stop_after == "refresh_warehouse":
         return spark.createDataFrame([], "check_name string, result_rows bigint, passed boolean")
     if done("quality_report") is None:
-        path = run_quality_checks(spark, wh, as_of)
+        path = run_quality_checks(spark, wh, as_of, done("refresh_warehouse").snapshot)
         wh.commit(f"{scope}/quality_report", path.rsplit("/", 1)[-1],
                   {"quality_report": path})
     return spark.read.parquet(done("quality_report").tables["quality_report"])
@@ -306,5 +316,7 @@ def load_bronze_files(spark: SparkSession, source_dir: str, max_rejects: int | N
 def _count_if_present(spark: SparkSession, path: str) -> int:
     try:
         return spark.read.parquet(path).count()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0

@@ -77,8 +77,8 @@ class Warehouse:
          .write.json(f"{self._log(scope)}/{new_snapshot_id()}"))
         return Commit(scope, snapshot, dict(tables), dict(counts or {}))
 
-    def latest(self, scope: str) -> Commit | None:
-        """The newest commit of ``scope``, or None."""
+    def latest(self, scope: str, snapshot: str | None = None) -> Commit | None:
+        """The newest commit of ``scope`` (or of one ``snapshot`` in it), or None."""
         try:
             log = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                    .json(self._log(scope)))
@@ -87,6 +87,7 @@ class Warehouse:
                 raise
             return None
         row = (log.filter(F.col("scope") == scope)
+               .filter(F.lit(True) if snapshot is None else F.col("snapshot") == snapshot)
                .orderBy(F.col("committed_at").desc(), F.col("snapshot").desc()).first())
         if row is None:
             return None
