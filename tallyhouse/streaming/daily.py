@@ -48,7 +48,9 @@ def _carried_max(spark: SparkSession, progress: str, batch_id: int):
         return None
     try:
         state = spark.read.parquet(progress)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = state.filter(F.col("batch_id") < batch_id).agg(F.max("max_order_dt")).first()
     return row[0] if row else None

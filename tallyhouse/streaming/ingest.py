@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.silver import clean_sales
 from tallyhouse.schemas import SALES
@@ -35,22 +36,29 @@ def sales_file_stream(spark: SparkSession, landing: str, max_files_per_trigger:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
-    """Clean one micro-batch and replace the table slices of its extract files.
+    """Clean one micro-batch and add the lines that no earlier batch has stored.
 
-    Exact repeats (all ten delivered columns equal) are stored once. The
-    table is partitioned by extract file and written with dynamic partition
-    overwrite, so a replayed batch, or a file delivered again, rewrites its
-    own slice with the same rows instead of appending them twice.
+    Exact repeats (all ten delivered columns equal) are stored once, also if an
+    extract is delivered again or in parts over several batches. Each batch
+    owns one folder of the table and only looks at those before it, so a
+    replayed batch replaces its own rows with the same ones.
     """
+    spark = batch.sparkSession
     fits = fits_widths(SALES)
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (width_violations(batch.filter(~fits), SALES)
          .write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}"))
-        clean = clean_sales(batch.filter(fits).dropDuplicates(SALES.columns),
-                            keep=("src_file",))
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("src_file").parquet(paths.table))
+        # Null flags keep lines apart whose values only differ in their columns.
+        line = F.xxhash64(*[x for c in SALES.columns for x in (F.col(c), F.col(c).isNull())])
+        lines = batch.filter(fits).dropDuplicates(SALES.columns).withColumn("line_id", line)
+        if batch_id > 0:
+            stored = (spark.read.schema("src_file string, line_id bigint, batch_id bigint")
+                      .option("basePath", paths.table).parquet(paths.table)
+                      .filter(F.col("batch_id") < batch_id).select("src_file", "line_id"))
+            lines = lines.join(stored, ["src_file", "line_id"], "left_anti")
+        (clean_sales(lines, keep=("src_file", "line_id")).write.mode("overwrite")
+         .parquet(f"{paths.table}/batch_id={batch_id}"))
     finally:
         batch.unpersist()
 
