@@ -8,6 +8,8 @@ change, and link customer ids and key spellings across CRM and ERP.
 
 from __future__ import annotations
 
+import hashlib
+
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -173,9 +175,14 @@ def upsert_customer_state(spark: SparkSession, source_dir: str,
 
 def stable_customer_keys(spark: SparkSession, source_dir: str,
                          warehouse: Warehouse | None = None) -> DataFrame:
-    """Keys handed out delivery by delivery (oldest year first); never renumbered."""
+    """Keys handed out delivery by delivery (oldest year first); never renumbered.
+
+    The warehouse keeps one registry for each source folder: a later call
+    numbers only the customers that are new since then.
+    """
     wh = warehouse or Warehouse(spark)
-    scope = f"customer_keys/{new_snapshot_id()}"
+    source = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    scope = f"customer_keys/{source}"
     bronze = bronze_table(spark, source_dir, CUSTOMERS)
     registry = None
     for batch in reversed(delivery_batches(bronze)):
