@@ -129,14 +129,20 @@ def _word_buckets(texts: list[str | None]) -> list[np.ndarray]:
 
 
 def _leaning(words: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets that lean to one class, and how much (-1 to 1)."""
+    """Buckets that lean to one class and whole words that share a beginning with
+    them, and how much each leans (-1 to 1)."""
     counts = np.zeros((2, 1 << BITS), np.float32)
     for buckets, label in zip(words, labels):
         counts[label, np.unique(buckets)] += 1
     both = counts.sum(axis=0)
     expected = both * float(labels.mean())
     lean = (counts[1] - expected) / np.sqrt(expected + 1)
-    slots = np.flatnonzero((both >= 3) & (np.abs(lean) >= 1.6))
+    known = (both >= 3) & (np.abs(lean) >= 1.6)
+    toxic = known & (lean > 0)
+    for buckets in words:
+        forms = buckets[toxic[buckets[:, 1:]].any(axis=1), 0]
+        known[forms[both[forms] >= 2]] = True
+    slots = np.flatnonzero(known)
     return slots, np.tanh(lean[slots] / 3)
 
 
