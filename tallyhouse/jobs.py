@@ -20,12 +20,13 @@ from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.plans.checks import (
     QUALITY_REPORT_SQL, keep_check_rows, run_checks, summarize_checks)
 from tallyhouse.plans.gold import (
-    GOLD_TABLES_SQL, StarSchema, build_dim_customers, build_dim_products, build_fact_sales)
+    GOLD_TABLES_SQL, StarSchema, build_dim_customers, build_dim_products, build_fact_sales,
+    sales_with_names, star_from_warehouse)
 from tallyhouse.plans.silver import silver_frames
 from tallyhouse.operators.projections import conform_schema
 from tallyhouse.schemas import (
     CATEGORIES, CSV_LAYOUT, CUSTOMERS, DEMOGRAPHICS, FEEDS, GOLD_SCHEMAS, LOCATIONS, PRODUCTS,
-    SALES, SILVER_SCHEMAS)
+    SALES, SILVER_SCHEMAS, Feed)
 from tallyhouse.sources.feeds import read_feed, read_feed_csv
 from tallyhouse.sources.storage import Warehouse, new_snapshot_id
 from tallyhouse.sources.widths import fits_widths, route_rows, width_violations
@@ -62,6 +63,20 @@ def _write_routed(spark: SparkSession, wh: Warehouse, routed: DataFrame, feed,
     return accepted, counts | {"_staged": staged}
 
 
+def load_feed(spark: SparkSession, source_dir: str, feed: Feed, wh: Warehouse, snapshot: str
+              ) -> tuple[str, dict[str, int], DataFrame]:
+    """Write one Parquet feed in a single scan, split into accepted and over-wide rows.
+
+    Returns the path of the accepted rows, the row counts and every over-wide value.
+    """
+    routed = read_feed(spark, source_dir, feed).withColumn(
+        "route", F.when(fits_widths(feed), F.lit("ok")).otherwise(F.lit("overwide")))
+    accepted, counts = _write_routed(spark, wh, routed, feed, snapshot)
+    rejects = (spark.read.parquet(f"{counts['_staged']}/route=overwide") if counts["overwide"]
+               else spark.createDataFrame([], feed.schema))
+    return accepted, counts, width_violations(rejects, feed)
+
+
 def load_bronze_tables(spark: SparkSession, source_dir: str, max_rejects: int | None = None,
                        warehouse: Warehouse | None = None) -> tuple[list[tuple], str]:
     """Load the six feeds into a new Bronze snapshot and publish it.
@@ -78,23 +93,16 @@ def load_bronze_tables(spark: SparkSession, source_dir: str, max_rejects: int |
     snapshot = new_snapshot_id()
     tables, report, overwide = {}, [], []
     for feed in FEEDS:
-        raw = read_feed(spark, source_dir, feed)
-        routed = raw.withColumn("route", F.when(fits_widths(feed), F.lit("ok"))
-                                .otherwise(F.lit("overwide")))
-        tables[feed.name], counts = _write_routed(spark, wh, routed, feed, snapshot)
+        tables[feed.name], counts, violations = load_feed(spark, source_dir, feed, wh, snapshot)
         report.append((feed.name, counts["ok"], counts["overwide"]))
-        if counts["overwide"]:
-            overwide.append(width_violations(
-                spark.read.parquet(f"{counts['_staged']}/route=overwide"), feed))
+        overwide.append(violations)
     too_many = [r for r in report if max_rejects is not None and r[2] > max_rejects]
     if too_many:
         raise TooManyRejects(
             "rejected rows above the limit of %d: %s" % (
                 max_rejects, ", ".join(f"{name}={n}" for name, _, n in too_many)))
-    tables[QUARANTINE_TABLE] = wh.write(
-        reduce(DataFrame.unionByName, overwide) if overwide else spark.createDataFrame(
-            [], "feed string, column_name string, value string, length int, width int"),
-        BRONZE, QUARANTINE_TABLE, snapshot)
+    tables[QUARANTINE_TABLE] = wh.write(reduce(DataFrame.unionByName, overwide), BRONZE,
+                                        QUARANTINE_TABLE, snapshot)
     counts = {name: n for name, n, _ in report}
     counts.update({f"{name}.rejected": r for name, _, r in report})
     wh.commit(BRONZE, snapshot, tables, counts)
@@ -274,11 +282,11 @@ def load_bronze_files(spark: SparkSession, source_dir: str, max_rejects: int | N
                       warehouse: Warehouse | None = None) -> DataFrame:
     """Load the six delimited extracts into a new Bronze snapshot and publish it.
 
-    One pass per feed: every line is routed (accepted, malformed, over-wide)
-    and written partitioned by its route, so the Bronze table and both
-    quarantines come out of a single scan. Counts are read from the written
-    Parquet footers. A missing feed or more rejected rows than
-    ``max_rejects`` in any feed stops the load before anything is published.
+    Every line is accepted, malformed or over-wide. Accepted rows make up the
+    Bronze table, with exactly the declared columns; the others go to the two
+    quarantine tables. The extracts are parsed once for each of the two. A
+    missing feed or more rejected rows than ``max_rejects`` in any feed stops
+    the load before anything is published.
     Returns (table_name, row_count, rejected) per feed.
     """
     wh = warehouse or Warehouse(spark)
@@ -286,33 +294,47 @@ def load_bronze_files(spark: SparkSession, source_dir: str, max_rejects: int | N
     snapshot = new_snapshot_id()
     tables, report, malformed, overwide = {}, [], [], []
     for feed in FEEDS:
-        raw = read_feed_csv(spark, f"{source_dir.rstrip('/')}/{places[feed.name]}", feed)
-        tables[feed.name], counts = _write_routed(spark, wh, route_rows(raw, feed), feed,
-                                                  snapshot)
-        staged = counts["_staged"]
-        report.append((feed.name, counts["ok"], counts["malformed"] + counts["overwide"]))
-        if counts["malformed"]:
-            malformed.append(spark.read.parquet(f"{staged}/route=malformed").select(
-                F.lit(feed.name).alias("feed"), F.col("_corrupt_record").alias("line")))
-        if counts["overwide"]:
-            overwide.append(width_violations(
-                spark.read.parquet(f"{staged}/route=overwide"), feed))
+        rows = route_rows(
+            read_feed_csv(spark, f"{source_dir.rstrip('/')}/{places[feed.name]}", feed), feed)
+        tables[feed.name] = wh.write(rows.filter(F.col("route") == "ok").select(*feed.columns),
+                                     BRONZE, feed.name, snapshot)
+        rejects = spark.read.parquet(wh.write(rows.filter(F.col("route") != "ok"), BRONZE,
+                                              f"{feed.name}_rejected", snapshot))
+        report.append((feed.name, spark.read.parquet(tables[feed.name]).count(),
+                       rejects.count()))
+        malformed.append(rejects.filter(F.col("route") == "malformed").select(
+            F.lit(feed.name).alias("feed"), F.col("_corrupt_record").alias("line")))
+        overwide.append(width_violations(rejects.filter(F.col("route") == "overwide"), feed))
     too_many = [r for r in report if max_rejects is not None and r[2] > max_rejects]
     if too_many:
         raise TooManyRejects(
             "rejected rows above the limit of %d: %s" % (
                 max_rejects, ", ".join(f"{name}={n}" for name, _, n in too_many)))
-    tables[QUARANTINE_TABLE] = wh.write(
-        reduce(DataFrame.unionByName, overwide) if overwide else spark.createDataFrame(
-            [], "feed string, column_name string, value string, length int, width int"),
-        BRONZE, QUARANTINE_TABLE, snapshot)
-    tables["malformed_lines"] = wh.write(
-        reduce(DataFrame.unionByName, malformed) if malformed else spark.createDataFrame(
-            [], "feed string, line string"), BRONZE, "malformed_lines", snapshot)
+    tables[QUARANTINE_TABLE] = wh.write(reduce(DataFrame.unionByName, overwide), BRONZE,
+                                        QUARANTINE_TABLE, snapshot)
+    tables["malformed_lines"] = wh.write(reduce(DataFrame.unionByName, malformed), BRONZE,
+                                         "malformed_lines", snapshot)
     wh.commit(BRONZE, snapshot, tables, {name: n for name, n, _ in report})
     return _counts_frame(spark, report, "table_name string, row_count bigint, rejected bigint")
 
 
+def extracts_to_star(spark: SparkSession, source_dir: str, as_of: date | None = None,
+                     max_rejects: int | None = None) -> DataFrame:
+    """Carry the six delimited extracts through Bronze and Silver to the Gold star.
+
+    Bronze is loaded and published first, Silver and Gold are then built from
+    the stored Bronze tables and published together, so later sessions find
+    them through the warehouse (see :func:`star_from_warehouse`). ``as_of`` is
+    today unless given. Returns the stored star (see :func:`sales_with_names`).
+    """
+    wh = Warehouse(spark)
+    load_bronze_files(spark, source_dir, max_rejects, warehouse=wh)
+    loaded = wh.latest(BRONZE)
+    bronze = {f.name: spark.read.parquet(loaded.tables[f.name]) for f in FEEDS}
+    publish_warehouse(spark, bronze, as_of or date.today(), wh)
+    return sales_with_names(star_from_warehouse(spark, wh))
+
+
 def _count_if_present(spark: SparkSession, path: str) -> int:
     try:
         return spark.read.parquet(path).count()

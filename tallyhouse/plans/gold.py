@@ -168,6 +168,20 @@ def star_from_warehouse(spark: SparkSession, warehouse=None) -> StarSchema:
                       commit.counts["gold.dim_products"])
 
 
+def sales_with_names(star: StarSchema) -> DataFrame:
+    """Every fact row with its product's number and category and its customer's id,
+    last name and country (NULL where the fact has no key)."""
+    products = lookup_keys(star.fact_sales, star.dim_products, F.col("product_key"),
+                           F.col("product_key"), ["product_number", "category"],
+                           dim_rows=star.product_rows)
+    both = lookup_keys(products, star.dim_customers, F.col("customer_key"),
+                       F.col("customer_key"), ["customer_id", "last_name", "country"],
+                       dim_rows=star.customer_rows)
+    return both.select("order_number", "order_date", "product_number", "category",
+                       "customer_id", "last_name", "country", "sales_amount", "quantity",
+                       "price")
+
+
 def dim_customers(spark: SparkSession, source_dir: str,
                   as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Customer dimension built from the raw feeds."""

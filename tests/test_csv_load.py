@@ -2,11 +2,13 @@
 
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tallyhouse import jobs
+from tallyhouse.plans.gold import star_from_warehouse
 from tallyhouse.schemas import CSV_LAYOUT, FEEDS
 from tallyhouse.sources.storage import Warehouse
 
@@ -60,6 +62,8 @@ def test_csv_load_routes_every_line(spark, warehouse):
     report = {r[0]: (r[1], r[2]) for r in jobs.load_bronze_files(spark, root).collect()}
     assert report == EXPECTED
     wh = Warehouse(spark)
+    for feed in FEEDS:
+        assert wh.table("bronze", feed.name).schema == feed.schema
     customers = wh.table("bronze", "crm_cust_info").orderBy("cst_id").collect()
     assert [r["cst_firstname"] for r in customers] == [" Ann ", '"Di"']
     sales = wh.table("bronze", "crm_sales_details").collect()
@@ -87,3 +91,23 @@ def test_csv_load_stops_on_missing_file_or_too_many_rejects(spark, warehouse):
         jobs.load_bronze_files(spark, partial)
     assert wh.latest("bronze").snapshot == published
     assert {f.name for f in FEEDS} <= set(wh.latest("bronze").tables)
+
+
+def test_extracts_reach_the_star_and_are_replaced(spark, warehouse):
+    root = tempfile.mkdtemp(prefix="extracts-")
+    write_extracts(root)
+
+    def load():
+        return sorted(tuple(r) for r in jobs.extracts_to_star(spark, root, date(2025, 1, 1))
+                      .select("order_number", "product_number", "category", "customer_id",
+                              "last_name", "country", "sales_amount").collect())
+
+    first = load()
+    assert first == [("SO01", "P-1", "Parts", 1, "Lee", "Germany", 100.0),
+                     ("SO02", None, None, None, None, None, 100.0)]
+    assert load() == first
+    with open(os.path.join(root, "source_crm", "sales_details_20240101_00.csv"), "w",
+              newline="") as out:
+        out.write(FILES["crm_sales_details"][0] + "\r\nSO07,p-1,4,20240301,0,0,8,1,8\r\n")
+    assert load() == [("SO07", "P-1", "Parts", 4, "Fox", None, 8.0)]
+    assert star_from_warehouse(spark).fact_sales.count() == 1
