@@ -3,11 +3,14 @@
     python -m tallyhouse build   SOURCE_DIR [--as-of 2025-01-01] [--max-rejects N]
     python -m tallyhouse load    SOURCE_DIR [--max-rejects N]
     python -m tallyhouse load-files EXTRACTS_DIR [--max-rejects N]
+    python -m tallyhouse load-star  EXTRACTS_DIR [--as-of 2025-01-01] [--max-rejects N]
     python -m tallyhouse refresh SOURCE_DIR [--as-of 2025-01-01]
     python -m tallyhouse query   NAME SOURCE_DIR [--output PATH]
     python -m tallyhouse list
 
-The warehouse root is ``tallyhouse.warehouse.dir`` (``--warehouse`` sets it)
+``--as-of`` is today unless given. ``load-star`` carries delimited extracts all
+the way to the Gold star. Jobs need a shared checkpoint folder: ``--checkpoints``
+or the session's ``spark.checkpoint.dir``. The warehouse root is ``tallyhouse.warehouse.dir`` (``--warehouse`` sets it)
 or the session's ``spark.sql.warehouse.dir``. ``query`` prints the result,
 or writes it as Parquet to ``--output``.
 """
@@ -19,16 +22,14 @@ import datetime as dt
 import inspect
 import sys
 
-from tallyhouse import DEFAULT_AS_OF
-
 
 def query_catalog() -> dict:
     """Every query function ``(spark, source_dir, ...)`` of the plan modules, by name."""
     from tallyhouse import jobs
     from tallyhouse.plans import (
-        bronze, checks, customers, gold, marts, models, profiling, silver, sketches)
+        bronze, checks, customers, gold, marts, models, profiling, reports, silver, sketches)
     catalog = {}
-    for module in (bronze, silver, gold, checks, marts, profiling, customers, sketches,
+    for module in (bronze, silver, gold, checks, marts, reports, profiling, customers, sketches,
                    models, jobs):
         for name, fn in vars(module).items():
             if not inspect.isfunction(fn) or fn.__module__ != module.__name__:
@@ -45,12 +46,13 @@ def query_catalog() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__.split("\n")[0])
     parser.add_argument("--warehouse", help="root folder of the warehouse tables")
+    parser.add_argument("--checkpoints", help="shared folder for checkpoints")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     sub = parser.add_subparsers(dest="command", required=True)
-    for cmd in ("build", "load", "load-files", "refresh"):
+    for cmd in ("build", "load", "load-files", "load-star", "refresh"):
         p = sub.add_parser(cmd)
         p.add_argument("source")
-        p.add_argument("--as-of", type=dt.date.fromisoformat, default=DEFAULT_AS_OF)
+        p.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
         p.add_argument("--max-rejects", type=int)
     q = sub.add_parser("query")
     q.add_argument("name")
@@ -66,6 +68,8 @@ def main(argv: list[str] | None = None) -> int:
     from tallyhouse import jobs
     from tallyhouse.session import build_session
     spark = build_session(args.master)
+    if args.checkpoints:
+        spark.sparkContext.setCheckpointDir(args.checkpoints)
     if args.warehouse:
         spark.conf.set("tallyhouse.warehouse.dir", args.warehouse)
     if args.command == "build":
@@ -74,6 +78,8 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.load_bronze(spark, args.source, args.max_rejects)
     elif args.command == "load-files":
         result = jobs.load_bronze_files(spark, args.source, args.max_rejects)
+    elif args.command == "load-star":
+        result = jobs.extracts_to_star(spark, args.source, args.as_of, args.max_rejects)
     elif args.command == "refresh":
         result = jobs.refresh_warehouse(spark, args.source, args.as_of)
     else:
