@@ -7,8 +7,8 @@ Files are ordered by name; a micro-batch may hold several files, each with its
 own watermark.
 
 Per micro-batch three small outputs are written, each replacing the slice of
-its batch id: per-day partial totals, late lines and the running maximum
-order date carried to the next batch. The final totals add up the partials.
+its batch id: per-day partial totals, late lines and the latest order date of
+each file, for the batches to come. The final totals add up the partials.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,38 +37,44 @@ class DailyStreamPaths:
     checkpoint: str
 
 
-def _carried_max(spark: SparkSession, progress: str, batch_id: int):
-    """Latest order date of all batches before ``batch_id`` (None if none).
+def _recorded_files(spark: SparkSession, progress: str, batch_id: int) -> DataFrame | None:
+    """(src_file, file_max) of the files in all batches before ``batch_id``.
 
-    Every batch records its progress, so only the first batch has nothing to
-    read.
+    Every batch records its files, so only the first has nothing to read.
     """
     if batch_id == 0:
         return None
-    try:
-        state = spark.read.parquet(progress)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    row = state.filter(F.col("batch_id") < batch_id).agg(F.max("max_order_dt")).first()
-    return row[0] if row else None
+    return (spark.read.schema("src_file string, file_max date, batch_id bigint").parquet(progress)
+            .filter(F.col("batch_id") < batch_id).select("src_file", "file_max"))
+
 
+def latest_dates(lines: DataFrame) -> DataFrame:
+    """(src_file, file_max): the latest order date of each file."""
+    return lines.groupBy("src_file").agg(F.max("sls_order_dt").alias("file_max"))
 
-def watermarks(lines: DataFrame, carried, lateness: timedelta) -> DataFrame:
-    """(src_file, watermark, file_max) for the files of one batch, in name order."""
-    per_file = lines.groupBy("src_file").agg(F.max("sls_order_dt").alias("file_max"))
+
+def watermarks(files: DataFrame, recorded: DataFrame | None, lateness: timedelta) -> DataFrame:
+    """(src_file, watermark) for the ``files`` of one batch.
+
+    Files with a smaller name are earlier ones, whichever batch they came in. A
+    file that arrives in parts is therefore never earlier than itself. The
+    window sees one row for each file.
+    """
+    known = files.withColumn("_own", F.lit(True))
+    if recorded is not None:
+        known = known.unionByName(recorded.withColumn("_own", F.lit(False)))
     earlier = F.max("file_max").over(
         Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1))
-    prior = F.greatest(earlier, F.lit(carried)) if carried is not None else earlier
-    return per_file.select("src_file", F.date_sub(prior, lateness.days).alias("watermark"),
-                           "file_max")
+    return (known.groupBy("src_file").agg(F.max("file_max").alias("file_max"),
+                                          F.max("_own").alias("_own"))
+            .withColumn("watermark", F.date_sub(earlier, lateness.days))
+            .filter("_own").select("src_file", "watermark"))
 
 
 def daily_batch(batch: DataFrame, batch_id: int, paths: DailyStreamPaths,
                 lateness: timedelta = ALLOWED_LATENESS) -> None:
     spark = batch.sparkSession
-    # Three outputs and two small actions read this batch: scan its files once.
+    # Three outputs read this batch: scan its files once.
     lines = clean_sales(batch.filter(fits_widths(SALES)), keep=("src_file",)).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
@@ -80,8 +85,8 @@ def daily_batch(batch: DataFrame, batch_id: int, paths: DailyStreamPaths,
 
 def _write_daily_outputs(spark: SparkSession, lines: DataFrame, batch_id: int,
                          paths: DailyStreamPaths, lateness: timedelta) -> None:
-    carried = _carried_max(spark, paths.progress, batch_id)
-    marks = watermarks(lines, carried, lateness)
+    files = latest_dates(lines)
+    marks = watermarks(files, _recorded_files(spark, paths.progress, batch_id), lateness)
     # One row per file of this micro-batch (bounded by maxFilesPerTrigger).
     marked = lines.join(F.broadcast(marks), "src_file")
     late = F.col("watermark").isNotNull() & (F.col("sls_order_dt") < F.col("watermark"))
@@ -95,11 +100,7 @@ def _write_daily_outputs(spark: SparkSession, lines: DataFrame, batch_id: int,
      .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_quantity").alias("units"),
           F.sum("sls_sales").alias("revenue"))
      .write.mode("overwrite").parquet(f"{paths.partials}/batch_id={batch_id}"))
-    batch_max = marks.agg(F.max("file_max")).first()[0]
-    newest = max([d for d in (carried, batch_max) if d is not None], default=None)
-    (spark.createDataFrame([(batch_id, newest)], "batch_id bigint, max_order_dt date")
-     .coalesce(1).write.mode("overwrite")
-     .parquet(f"{paths.progress}/batch_id={batch_id}"))
+    files.coalesce(1).write.mode("overwrite").parquet(f"{paths.progress}/batch_id={batch_id}")
 
 
 def run_daily_sales_stream(spark: SparkSession, paths: DailyStreamPaths,

@@ -98,6 +98,20 @@ def test_daily_stream_survives_restart(spark):
     assert all(r["days_behind"] >= 1 for r in late_lines(spark, paths).collect())
 
 
+def test_a_file_in_two_parts_has_one_watermark(spark):
+    work = tempfile.mkdtemp(prefix="daily-parts-")
+    paths = DailyStreamPaths(*(os.path.join(work, n) for n in
+                               ("landing", "partials", "late", "progress", "checkpoint")))
+    name, lines = FILES[0]
+    old = ("SO0", "P-1", 1, 20230701, None, None, 4, 1, 4)
+    for start, part in enumerate(([(name, lines)], [(name, [old])])):
+        land(spark, paths.landing, part, start)
+        run_daily_sales_stream(spark, paths)
+    assert late_lines(spark, paths).count() == 0
+    assert {r["order_date"]: r["lines"] for r in daily_totals(spark, paths).collect()} == {
+        dt.date(2023, 7, 1): 1, dt.date(2023, 12, 30): 2, dt.date(2024, 1, 1): 1}
+
+
 def test_ingest_is_exactly_once(spark):
     work = tempfile.mkdtemp(prefix="ingest-")
     paths = IngestPaths(*(os.path.join(work, n) for n in
