@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.functions.text import natural_key
-from tallyhouse.operators.aggregates import distinct_values, duplicate_keys
+from tallyhouse.operators.aggregates import distinct_values
 from tallyhouse.operators.joins import find_orphans
 from tallyhouse.plans.gold import (
-    GOLD_TABLES_SQL, StarSchema, build_star, current_product_rows, customer_rows)
+    GOLD_TABLES_SQL, StarSchema, build_star, current_product_rows)
 from tallyhouse.plans.silver import silver_from_feeds
 from tallyhouse.schemas import (
     CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS)
@@ -26,17 +26,29 @@ CHECK_NAMES = ["check_customer_unique", "profile_gender_sources", "check_product
 
 
 def customers_multiplied(ci: DataFrame, ca: DataFrame, la: DataFrame) -> DataFrame:
-    """Customer ids the ERP joins turn into several rows: (cst_id, n)."""
-    return duplicate_keys(customer_rows(ci, ca, la), ["cst_id"])
+    """Customer ids the ERP joins turn into several rows: (cst_id, n).
+
+    Rows are counted for each key and the counts multiplied, so a key that many
+    rows share isn't expanded.
+    """
+    rows = (ci.groupBy("cst_id", natural_key("cst_key").alias("_key"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    for erp in (ca, la):
+        matches = erp.groupBy(natural_key("cid").alias("_cid")).agg(
+            F.count(F.lit(1)).alias("_matches"))
+        rows = rows.join(matches, rows["_key"] == matches["_cid"], "left").select(
+            "cst_id", "_key", (F.col("n") * F.coalesce("_matches", F.lit(1))).alias("n"))
+    return rows.groupBy("cst_id").agg(F.sum("n").alias("n")).filter(F.col("n") > 1)
 
 
 def gender_pairs(ci: DataFrame, ca: DataFrame) -> DataFrame:
     """Every (CRM gender, ERP gender) pair; ERP gender NULL without a match.
 
-    The location feed cannot change the distinct pairs, so it is not joined.
+    The location feed cannot change the distinct pairs, so it is not joined. Each
+    side is reduced to its distinct genders for a key before the join.
     """
-    demo = ca.select(natural_key("cid").alias("_ca_key"), "gen")
-    base = ci.select("cst_gndr", natural_key("cst_key").alias("_key"))
+    demo = ca.select(natural_key("cid").alias("_ca_key"), "gen").distinct()
+    base = ci.select("cst_gndr", natural_key("cst_key").alias("_key")).distinct()
     return distinct_values(base.join(demo, base["_key"] == demo["_ca_key"], "left"),
                            ["cst_gndr", "gen"])
 
