@@ -337,13 +337,13 @@ def copurchase_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     only reach the support if both of its products do, so products in fewer
     than ``min_orders`` orders are pruned before the self-join on the order
     number; the join then emits pairs only among supported products of the
-    same order.
+    same order. The reduced rows are stored once, as several steps read them.
     """
     from tallyhouse.operators.itemsets import pair_support
     baskets = (sales.select(F.col("sls_ord_num").alias("basket"),
                             natural_key("sls_prd_key").alias("item"))
                .filter(F.col("basket").isNotNull() & F.col("item").isNotNull())
-               .distinct())
+               .distinct().checkpoint())
     return pair_support(baskets, min_orders).select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
         F.col("support").alias("orders"))
