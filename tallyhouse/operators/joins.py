@@ -22,15 +22,6 @@ def max_broadcast_rows(df: DataFrame) -> int:
     return int(value) if value is not None else DEFAULT_MAX_BROADCAST_ROWS
 
 
-def bounded_count(df: DataFrame, limit: int) -> int:
-    """Row count of ``df`` if it is at most ``limit``, else ``limit + 1``.
-
-    Each partition stops reading after ``limit + 1`` rows, so probing a large
-    frame stays cheap.
-    """
-    return df.limit(limit + 1).count()
-
-
 def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast-hint ``df`` only after checking it has at most ``max_rows`` rows.
 
@@ -38,7 +29,7 @@ def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     execution, from real shuffle sizes) to choose a shuffle join.
     """
     limit = max_rows if max_rows is not None else max_broadcast_rows(df)
-    return F.broadcast(df) if bounded_count(df, limit) <= limit else df
+    return F.broadcast(df) if df.count() <= limit else df
 
 
 def enrich_left(base: DataFrame, lookup: DataFrame, on: Column) -> DataFrame:
@@ -62,7 +53,7 @@ def enrich_left_skewed(base: DataFrame, lookup: DataFrame, base_key: Column,
     lk = lookup.withColumn("_ek", lookup_key)
     limit = max_rows if max_rows is not None else max_broadcast_rows(base)
     b = base.withColumn("_bk", base_key)
-    if bounded_count(lk, limit) <= limit:
+    if lk.count() <= limit:
         return b.join(F.broadcast(lk), b["_bk"] == lk["_ek"], "left").drop("_bk", "_ek")
     hot = hot_keys(lk, "_ek", hot_share)
     if not hot:
@@ -105,7 +96,7 @@ def lookup_keys(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Colu
     """
     lookup = dim.select(dim_key.alias("_lk"), *take)
     limit = max_rows if max_rows is not None else max_broadcast_rows(fact)
-    rows = dim_rows if dim_rows is not None else bounded_count(lookup, limit)
+    rows = dim_rows if dim_rows is not None else lookup.count()
     probe = fact.withColumn("_fk", fact_key)
     if rows <= limit:
         cond = probe["_fk"] == lookup["_lk"]
