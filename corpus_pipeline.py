@@ -33,16 +33,28 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
         docs.columns)
 
 
+def with_row_keys(docs: DataFrame, name: str) -> DataFrame:
+    """Store the rows with a ``_row`` number and a ``_hash`` of their content.
+
+    Ids may be null or repeat; the number still tells rows apart, and the hash
+    puts rows of the same id in an order that doesn't depend on how they are spread.
+    """
+    return stored(docs.select("*", F.xxhash64(*docs.columns).alias("_hash"),
+                              F.monotonically_increasing_id().alias("_row")), name)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one row of each near-duplicate group: the one with the smallest id.
 
-    If an id repeats, one of its rows stays.
+    Null ids come last. Rows of different groups stay, also if they share an id.
     """
-    groups = stored(simhash.near_duplicate_groups(docs), "near-duplicates")
-    kept = groups.select(F.col("component_id").alias("_kept")).distinct()
-    chosen = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    repeated = groups.groupBy("doc_id").count().filter("count > 1").limit(1).count()
-    return chosen.dropDuplicates(["doc_id"]) if repeated else chosen
+    rows = with_row_keys(simhash.with_fingerprint(docs, column="_fingerprint"), "fingerprinted")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_hash", "_row")
+    firsts = stored(rows.groupBy(F.col("_fingerprint").alias("fingerprint"))
+                    .agg(F.min(order).alias("first")), "first-rows")
+    kept = (simhash.with_group_root(firsts).groupBy("root").agg(F.min("first").alias("first"))
+            .select("first._row"))
+    return rows.join(stored(kept, "kept-rows"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -54,9 +66,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents that the mix takes, with their number of copies."""
-    taken = (mixing.mix_sources(docs).filter("copies > 0").groupBy("doc_id")
-             .agg(F.max("copies").alias("copies")).withColumnRenamed("doc_id", "_id"))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    rows = with_row_keys(docs, "rows-to-mix")
+    taken = stored(mixing.mix_sources(rows, keys=("_hash", "_row")).filter("copies > 0")
+                   .select("_row", "copies"), "taken-rows")
+    return rows.join(taken, "_row").select(*docs.columns, "copies")
 
 
 STAGES = [

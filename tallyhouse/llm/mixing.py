@@ -111,18 +111,19 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
         most.cast("double"), F.col("_weight") * F.lit(float(each))).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES
-                ) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES,
+                keys: tuple[str, ...] = ()) -> DataFrame:
     """Per row of ``docs`` the number of ``copies`` that the mix takes.
 
     Returns doc_id, source, size (words of the whole text; null: 0),
-    source_size, target, copies and taken (words, copies counted). The result
+    source_size, target, copies and taken (words, copies counted), then the
+    columns ``keys``, which tell rows with the same id apart. The result
     depends only on the rows, not on how they are spread; repeated rows are
     drawn one by one.
     """
     sizes = stored(docs.select("doc_id", "source", F.coalesce(
-        F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")),
-        "document-sizes")
+        F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
+        *keys), "document-sizes")
     targets = stored(source_targets(sizes, weights, max_copies), "source-targets")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     units = (sizes.join(targets.withColumnRenamed("source", "_source"),
@@ -136,7 +137,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies:
 
     def decide(frame: pd.DataFrame) -> pd.DataFrame:
         # The largest documents come last: rounded together, they can meet any total closely.
-        frame = frame.sort_values(["size", "doc_id"], ascending=[True, True])
+        frame = frame.sort_values(["size", "doc_id", *keys])
         source, block, count = frame[["source", "_block", "_blocks"]].iloc[0]
         frame["_share"] = balance(frame["_share"].to_numpy(), frame["size"].to_numpy(),
                                   zlib.crc32(f"{source}/{block}/{count}".encode()), count <= 1)
@@ -159,7 +160,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies:
         every = every.unionByName(more)
     copies = (F.col("_whole") + F.col("_share")).cast("long")
     return every.select("doc_id", "source", "size", "source_size", "target",
-                        copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+                        copies.alias("copies"), (copies * F.col("size")).alias("taken"), *keys)
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -225,6 +225,13 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
             .mapInPandas(lambda frames: _connect(frames, max_bits), "src long, dst long"))
 
 
+def with_group_root(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Add to each distinct fingerprint the ``root`` of its group: the smallest one in it."""
+    roots = component_roots(near_fingerprints(distinct, max_bits))
+    return (distinct.join(roots, distinct["fingerprint"] == roots["id"], "left")
+            .select(*distinct.columns, F.coalesce("component", "fingerprint").alias("root")))
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
                           ) -> DataFrame:
     """(doc_id, fingerprint, component_id): each row of ``docs`` with its group.
@@ -237,10 +244,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits:
                     .select("doc_id", "fingerprint"), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")),
                       "distinct-fingerprints")
-    roots = component_roots(near_fingerprints(distinct, max_bits))
-    rooted = (distinct.join(roots, distinct["fingerprint"] == roots["id"], "left")
-              .select("fingerprint", "first_id",
-                      F.coalesce("component", "fingerprint").alias("root")))
+    rooted = with_group_root(distinct, max_bits)
     heads = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = stored(rooted.join(heads, "root").select("fingerprint", "component_id"),
                     "fingerprint-groups")

@@ -142,6 +142,29 @@ def test_pipeline_on_rows_with_nulls_and_repeats(spark):
     assert mixed.filter("copies between 1 and 3").count() == mixed.count() > 0
 
 
+def test_rows_without_an_id_of_their_own_are_kept_by_group(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(80)) for _ in range(40)]
+    data = [(None, t) for t in texts[:30]] + [(7, t) for t in texts[30:]]
+    copies = [(None, texts[0]), (5, texts[1]), (3, texts[1]), (7, texts[30]), (2, texts[31])]
+    docs = spark.createDataFrame(data + copies, "doc_id long, text string").repartition(5)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    want = dict((t, i) for i, t in data) | {texts[1]: 3, texts[31]: 2}
+    assert len(kept) == 40 and {r["text"]: r["doc_id"] for r in kept} == want
+
+
+def test_mix_draws_rows_with_the_same_id_one_by_one(spark):
+    data = [(None if i % 2 else 1, f"t{i} " + "w " * (i % 9), "ab"[i >= 300]) for i in range(400)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string")
+    want = {r["source"]: r["n"] for r in mixing.mix_sources(docs).groupBy("source").agg(
+        F.sum("taken").alias("n")).collect()}
+    mixed = corpus_pipeline.mix(spark, docs, "").toPandas()
+    assert mixed["text"].is_unique
+    taken = mixed["copies"] * mixed["text"].str.split().str.len()
+    for source, words in taken.groupby(mixed["source"]).sum().items():
+        assert abs(words - want[source]) <= 9
+
+
 def test_pipeline_on_empty_documents(spark):
     folder = data_dir("sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
