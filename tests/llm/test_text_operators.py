@@ -187,20 +187,22 @@ def test_license_notices_are_found_and_prose_is_not(spark):
         (100, 1, "MIT"), (None, 0, "Proprietary"), (104, 0, "Apache-2.0")}
 
 
-def test_wrapped_license_notices(spark):
+def test_wrapped_and_dual_license_notices(spark):
     mit = ("/* Permission is hereby granted, free of charge, to any person obtaining a copy\n"
            " * of this software and associated documentation files (the \"Software\"), to deal\n */")
     gpl = ("# This program is free software: you can redistribute it and/or modify\n"
            "# it under the terms of the GNU General Public License as published by\n#\n"
            "# the Free Software Foundation, either version 3 of the License, or\n# later.")
+    both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
     prose = [(i, f"Plain words number {i} about the weather and a walk.\nOther line {i}.")
              for i in range(60)]
     odd = [(100, "import os\n" + mit), (101, gpl), (102, gpl.replace("GNU", "GNU Lesser")),
-           (104, "All rights reserved.\nAll rights reserved.")]
+           (103, both), (104, "All rights reserved.\nAll rights reserved.")]
     docs = rows(spark, prose + odd, "doc_id long, text string")
     found = licenses.find_licenses(docs, licenses.train(docs)).collect()
     assert sorted((r["doc_id"], r["line"], r["license"]) for r in found) == [
-        (100, 1, "MIT"), (101, 0, "GPL-3.0"), (102, 0, "LGPL-3.0"), (104, 0, "Proprietary"), (104, 1, "Proprietary")]
+        (100, 1, "MIT"), (101, 0, "GPL-3.0"), (102, 0, "LGPL-3.0"), (103, 0, "Apache-2.0"),
+        (103, 0, "MIT"), (104, 0, "Proprietary"), (104, 1, "Proprietary")]
 
 
 def test_no_notice_is_confirmed_without_a_marked_word():
