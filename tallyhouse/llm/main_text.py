@@ -25,6 +25,9 @@ LEFT_OUT_WORDS = set("""ad ads advert adverts advertisement advertising sponsor
     banner cookie cookies consent gdpr notice popup modal newsletter subscribe sidebar menu nav
     navbar navigation breadcrumb breadcrumbs footer header masthead comment comments disqus share
     sharing social related widget toolbar complementary contentinfo""".split())
+#: Those of the words that name a text of its own kind, never a wrapper around the page's text.
+OWN_TEXTS = set("""cookie cookies consent gdpr notice popup modal newsletter subscribe comment
+    comments disqus""".split())
 #: Elements whose content isn't markup.
 RAW = ("script", "style", "textarea", "title", "xmp")
 #: Elements that hold a piece of text; their points go to the container around them.
@@ -42,6 +45,8 @@ _TAG = re.compile(
     r"""|<[!?/][^>]*+>""", re.S)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
+#: A class such as "no-sidebar" tells what is beside or inside the element.
+_BESIDE = re.compile(r"(?<![\w-])(?:no|with|without|has)[-_][\w-]+")
 _RAW_END = {name: re.compile(f"</{name}", re.I) for name in RAW}
 
 
@@ -50,6 +55,8 @@ class Page:
 
     def __init__(self, source: str):
         self.tags, self.parents, self.out, self.holds = ["html"], [-1], [False], [False]
+        #: Left out, unless most of the page's text is inside.
+        self.may_wrap = [False]
         #: Element, text, characters in links, links.
         self.pieces: list[tuple[int, str, int, int]] = []
         self._text: list[str] = []
@@ -99,9 +106,11 @@ class Page:
         if name in ("hr", "html", "body") and (name == "hr" or name in self.tags[1:]):
             return here
         out = name in LEFT_OUT
+        wraps = name == "form"
         if rest and not out and name not in ("html", "body"):
-            words = {w for value in _NAMED.findall(rest) for w in _WORD.findall(value.lower())}
+            words = {w for value in _NAMED.findall(rest) for w in _WORD.findall(_BESIDE.sub("", value.lower()))}
             out = not words.isdisjoint(LEFT_OUT_WORDS)
+            wraps = out and words.isdisjoint(OWN_TEXTS)
         if name in ARTICLES and not out:
             around = here
             while around >= 0 and not self.holds[around]:
@@ -110,6 +119,7 @@ class Page:
         self.tags.append(name)
         self.parents.append(max(here, 0))
         self.out.append(out)
+        self.may_wrap.append(wraps)
         self.holds.append(False)
         return len(self.tags) - 1
 
@@ -119,14 +129,34 @@ class Page:
             around = self.parents[around]
         return self.parents[around] if around > 0 else here
 
+    def _hidden(self, shown: set[int]) -> list[bool]:
+        """Whether each element is left out, by itself or with one around it."""
+        hidden = [False] * len(self.tags)
+        for i in range(1, len(hidden)):
+            # Neither a form nor a class such as "sidebar-page" around the article hides it.
+            fixed = self.tags[i] in LEFT_OUT and self.tags[i] != "form"
+            own = self.out[i] and (fixed or not self.holds[i]) and i not in shown
+            hidden[i] = own or hidden[self.parents[i]]
+        return hidden
+
+    def _wrappers(self) -> set[int]:
+        """Elements to leave out by their name that hold most of the page's unlinked text."""
+        wraps = {i for i, may in enumerate(self.may_wrap) if may}
+        hidden = self._hidden(wraps)
+        inside = [0] * len(self.tags)
+        for i, text, in_links, _ in self.pieces:
+            if not hidden[i] and i not in wraps:  # a form's own text labels its controls
+                inside[i] += max(len(text) - in_links, 0)
+        for i in range(len(inside) - 1, 0, -1):
+            inside[self.parents[i]] += inside[i]
+        return {i for i in wraps if inside[i] > inside[0] / 2}
+
     def main_text(self) -> str:
         """Pieces of the best container and of siblings like it, two line breaks between."""
         n = len(self.tags)
-        hidden = [False] * n
-        for i in range(1, n):
-            # A class such as "with-sidebar" around the article doesn't hide it.
-            own = self.out[i] and (self.tags[i] in LEFT_OUT or not self.holds[i])
-            hidden[i] = own or hidden[self.parents[i]]
+        hidden = self._hidden(set())
+        if not any(tag in ARTICLES and not out for tag, out in zip(self.tags, hidden)):
+            hidden = self._hidden(self._wrappers())
         pieces = [p for p in self.pieces if not hidden[p[0]]]
         if not pieces:
             return ""

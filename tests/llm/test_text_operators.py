@@ -94,6 +94,20 @@ def test_main_text_without_an_article_element():
     assert "One" not in main_text.main_text(page)
 
 
+TEXT = "<p>A long sentence, with words, and more words to read on this page.</p>" * 4
+
+
+@pytest.mark.parametrize("start,end", [
+    ("<form action=x>", "</form>"), ("<form><article>", "</article></form>"),
+    ("<div class=no-sidebar>", "</div>"), ("<div class='sidebar-page'>", "</div>")])
+def test_wrappers_around_the_whole_page_do_not_hide_it(start, end):
+    page = (f"<body>{start}<nav><p>Menu</p></nav><div>{TEXT}</div><select><option>One</select>"
+            f"<button>Send</button>{end}<div class=cookie-notice><p>We use cookies.</p></div>")
+    text = main_text.main_text(page)
+    assert text.count("A long sentence") == 4
+    assert not any(word in text for word in ("Menu", "One", "Send", "cookies"))
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- x", "<nav>a</nav>", "<script>x"])
 def test_pages_without_text(page):
     assert main_text.main_text(page) == ""
