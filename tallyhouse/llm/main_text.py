@@ -39,6 +39,7 @@ BLOCKS = PIECES | CONTAINERS | LEFT_OUT
 SAME_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
              "td": {"td", "th"}, "th": {"td", "th"}}
 ARTICLES = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>"""
@@ -183,6 +184,7 @@ class Page:
             if self.tags[around] in ARTICLES:
                 best = around
             around = self.parents[around]
+        marked = self.tags[best] in ARTICLES
         keep = [i == best for i in range(n)]
         for i in range(1, n):
             if keep[self.parents[i]]:
@@ -192,8 +194,12 @@ class Page:
             elif self.parents[i] == self.parents[best] and length[i]:
                 alike = score[i] >= max(10, score[best] / 5)
                 prose = self.tags[i] in PIECES and length[i] > 80 and linked[i] < length[i] / 4
-                keep[i] = keep[i] or alike or prose
-        return "\n\n".join(text for i, text, _, _ in pieces if keep[i])
+                # Nothing tells where the text ends, so all but links beside it belongs to it.
+                beside = not marked and (self.tags[i] in HEADINGS or linked[i] < length[i] / 4)
+                keep[i] = keep[i] or alike or prose or beside
+        around = -1 if marked else self.parents[best]
+        return "\n\n".join(text for i, text, in_links, _ in pieces
+                           if keep[i] or i == around and in_links < len(text) / 4)
 
 
 def main_text(source: str | None) -> str:

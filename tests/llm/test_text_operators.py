@@ -108,6 +108,15 @@ def test_wrappers_around_the_whole_page_do_not_hide_it(start, end):
     assert not any(word in text for word in ("Menu", "One", "Send", "cookies"))
 
 
+def test_headings_and_short_sections_beside_the_text_are_kept():
+    short = "A section, of one paragraph, with few commas, " + "and more words " * 16
+    page = (f"<body><h1>Title</h1><p>By us</p>Loose words<div>{TEXT * 5}</div>"
+            f"<div><p>{short}</p></div><div><a href=1>One</a> <a href=2>Two</a></div>")
+    text = main_text.main_text(page)
+    assert text.startswith("Title\n\nBy us\n\nLoose words\n\nA long sentence")
+    assert text.endswith(short.strip())
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- x", "<nav>a</nav>", "<script>x"])
 def test_pages_without_text(page):
     assert main_text.main_text(page) == ""
