@@ -171,3 +171,15 @@ def test_pipeline_on_empty_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
         assert docs.count() == 0
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    folder = data_dir("sf0.001")
+    names = ["toxicity", "Quality", "items", "row", "content", "code", "copies", "size", "_row"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.select("*", *[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES:
+        mixed = stage(spark, docs, folder)
+        kept = mixed.select([F.col(n) == F.concat(F.lit(n), F.col("doc_id")) for n in names])
+        assert kept.distinct().collect() == [(True,) * len(names)]
+    assert mixed.columns == [*docs.columns, "copies_"]
