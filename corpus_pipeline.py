@@ -2,7 +2,12 @@
 
 Each stage takes (spark, docs, source_dir) and works on all that the stage
 before it kept. Labels and benchmark items come from ``source_dir``. All stages
-but the last return the columns of ``docs``.
+but the last return the columns of ``docs``, which may have any names: columns
+that a stage adds for itself take names that are free.
+
+Stages that compare documents decide on narrow tables and then fetch the chosen
+rows by number. That join never depends on how small the list is, so each text is
+shuffled once, whatever the amount of data.
 """
 
 from __future__ import annotations
@@ -14,62 +19,90 @@ from tallyhouse.llm import decontamination, mixing, quality_rules, simhash, toxi
 from tallyhouse.llm.scratch import stored
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, followed by underscores if ``docs`` has such a column (in any case)."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Remove documents from their language's toxicity threshold on."""
+    """Remove documents from their language's toxicity threshold on.
+
+    Null and empty texts are scored like any other; repeated rows fare alike.
+    """
     every = spark.read.parquet(f"{source_dir}/documents.parquet")
     model = toxicity.train_toxicity_model(
         every, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    scored = toxicity.score_toxicity(docs, model, "_toxicity")
-    return scored.filter(F.col("_toxicity") < toxicity.language_threshold(model)).select(
-        docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.score_toxicity(docs, model, score).filter(
+        F.col(score) < toxicity.language_threshold(model)).select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Remove documents that the base rules or the quality model reject."""
+    """Remove documents that the base rules or the quality model reject.
+
+    Null and empty texts have too few words and go; repeated rows fare alike.
+    """
     every = spark.read.parquet(f"{source_dir}/documents.parquet")
     model = quality_rules.train_rule_model(
         every, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return quality_rules.judge_quality(docs, model, "_quality").filter("_quality.kept").select(
+    verdict = free_name(docs, "quality")
+    return quality_rules.judge_quality(docs, model, verdict).filter(f"{verdict}.kept").select(
         docs.columns)
 
 
-def with_row_keys(docs: DataFrame, name: str) -> DataFrame:
-    """Store the rows with a ``_row`` number and a ``_hash`` of their content.
+def with_row_keys(docs: DataFrame, columns: list[str], name: str) -> tuple[DataFrame, str, str]:
+    """Store the rows with a hash of their ``columns`` and a number; returns both names.
 
     Ids may be null or repeat; the number still tells rows apart, and the hash
     puts rows of the same id in an order that doesn't depend on how they are spread.
     """
-    return stored(docs.select("*", F.xxhash64(*docs.columns).alias("_hash"),
-                              F.monotonically_increasing_id().alias("_row")), name)
+    content, row = free_name(docs, "content"), free_name(docs, "row")
+    return stored(docs.select("*", F.xxhash64(*columns).alias(content),
+                              F.monotonically_increasing_id().alias(row)), name), content, row
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the smallest id.
 
     Null ids come last. Rows of different groups stay, also if they share an id.
+    Texts without words, null ones too, form one group.
     """
-    rows = with_row_keys(simhash.with_fingerprint(docs, column="_fingerprint"), "fingerprinted")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_hash", "_row")
-    firsts = stored(rows.groupBy(F.col("_fingerprint").alias("fingerprint"))
+    code = free_name(docs, "code")
+    rows, content, row = with_row_keys(simhash.with_fingerprint(docs, column=code), docs.columns,
+                                       "fingerprinted")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(content).alias("hash"),
+                     F.col(row).alias("row"))
+    firsts = stored(rows.groupBy(F.col(code).alias("fingerprint"))
                     .agg(F.min(order).alias("first")), "first-rows")
     kept = (simhash.with_group_root(firsts).groupBy("root").agg(F.min("first").alias("first"))
-            .select("first._row"))
-    return rows.join(stored(kept, "kept-rows"), "_row", "left_semi").select(docs.columns)
+            .select(F.col("first.row").alias(row)))
+    return rows.join(kept.hint("shuffle_hash"), row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Remove documents that contain a benchmark item."""
+    """Remove documents that contain a benchmark item; null and empty texts contain none."""
     benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
-    found = decontamination.with_benchmark_items(docs, benchmark, "_items")
-    return found.filter(F.size("_items") == 0).select(docs.columns)
+    items = free_name(docs, "items")
+    return decontamination.with_benchmark_items(docs, benchmark, items).filter(
+        F.size(items) == 0).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents that the mix takes, with their number of copies."""
-    rows = with_row_keys(docs, "rows-to-mix")
-    taken = stored(mixing.mix_sources(rows, keys=("_hash", "_row")).filter("copies > 0")
-                   .select("_row", "copies"), "taken-rows")
-    return rows.join(taken, "_row").select(*docs.columns, "copies")
+    """The documents that the mix takes, with their number of ``copies``.
+
+    Repeated rows are drawn one by one. If ``docs`` has a column ``copies``, the new
+    one is named ``copies_``.
+    """
+    rows, content, row = with_row_keys(docs, docs.columns, "rows-to-mix")
+    copies = free_name(docs, "copies")
+    narrow = rows.select("doc_id", "source", "text", F.col(content).alias("_content"),
+                         F.col(row).alias("_row"))
+    taken = (mixing.mix_sources(narrow, keys=("_content", "_row")).filter("copies > 0")
+             .select(F.col("_row").alias(row), F.col("copies").alias(copies)))
+    return rows.join(taken.hint("shuffle_hash"), row).select(*docs.columns, copies)
 
 
 STAGES = [
