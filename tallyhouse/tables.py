@@ -21,7 +21,7 @@ from tallyhouse.schemas import (
 from tallyhouse.sources.storage import Warehouse, new_snapshot_id
 
 
-def _replace(spark: SparkSession, layer: str, tables: dict[str, DataFrame]) -> DataFrame:
+def replace_tables(spark: SparkSession, layer: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Store ``tables`` and publish them in one commit named for the last; returns that one."""
     wh, snapshot = Warehouse(spark), new_snapshot_id()
     paths = {name: wh.write(rows, layer, name, snapshot) for name, rows in tables.items()}
@@ -41,7 +41,7 @@ def _replace_bronze(spark: SparkSession, source_dir: str, feed: Feed) -> DataFra
 
 
 def _replace_silver(spark: SparkSession, feed: Feed, rows: DataFrame) -> DataFrame:
-    return _replace(spark, "silver", {feed.name: conform_schema(rows, SILVER_SCHEMAS[feed.name])})
+    return replace_tables(spark, "silver", {feed.name: conform_schema(rows, SILVER_SCHEMAS[feed.name])})
 
 
 def replace_bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def replace_bronze_categories(spark: SparkSession, source_dir: str) -> DataFrame
 
 def replace_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the quarantine of over-wide values of all feeds."""
-    return _replace(spark, "bronze", {QUARANTINE_TABLE: bronze.load_rejects(spark, source_dir)})
+    return replace_tables(spark, "bronze", {QUARANTINE_TABLE: bronze.load_rejects(spark, source_dir)})
 
 
 def replace_silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,22 +112,33 @@ def replace_silver_categories(spark: SparkSession, source_dir: str) -> DataFrame
 def replace_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the customer dimension."""
     rows = gold.dim_customers(spark, source_dir)
-    return _replace(spark, "gold",
+    return replace_tables(spark, "gold",
                     {"dim_customers": conform_schema(rows, GOLD_SCHEMAS["dim_customers"])})
 
 
 def replace_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the product dimension."""
     rows = gold.dim_products(spark, source_dir)
-    return _replace(spark, "gold",
+    return replace_tables(spark, "gold",
                     {"dim_products": conform_schema(rows, GOLD_SCHEMAS["dim_products"])})
 
 
+def store_star(spark: SparkSession, star: gold.StarSchema) -> DataFrame:
+    """Publish the sales fact with the two dimensions that its keys refer to."""
+    tables = {"dim_customers": star.dim_customers, "dim_products": star.dim_products,
+              "fact_sales": star.fact_sales}
+    return replace_tables(spark, "gold", {name: conform_schema(rows, GOLD_SCHEMAS[name])
+                                          for name, rows in tables.items()})
+
+
+def stored_star(spark: SparkSession) -> gold.StarSchema:
+    """The star that :func:`store_star` published last."""
+    customers, products, fact = (Warehouse(spark).table("tables/gold.fact_sales", name)
+                                 for name in ("dim_customers", "dim_products", "fact_sales"))
+    return gold.StarSchema(customers, products, fact, customers.count(), products.count())
+
+
 def replace_fact_sales(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
                        ) -> DataFrame:
     """Rebuild the sales fact, published with the two dimensions that its keys refer to."""
-    star = gold.star_from_feeds(spark, source_dir, as_of)
-    tables = {"dim_customers": star.dim_customers, "dim_products": star.dim_products,
-              "fact_sales": star.fact_sales}
-    return _replace(spark, "gold", {name: conform_schema(rows, GOLD_SCHEMAS[name])
-                                    for name, rows in tables.items()})
+    return store_star(spark, gold.star_from_feeds(spark, source_dir, as_of))
