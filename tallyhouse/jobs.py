@@ -122,7 +122,8 @@ def publish_warehouse(spark: SparkSession, bronze: dict[str, DataFrame],
     """Rebuild the six Silver tables and the three Gold tables, then publish all nine.
 
     Silver is written first and read back, so Gold is computed from the
-    stored tables rather than from the cleansing lineage. Every table is
+    stored tables rather than from the cleansing lineage; tables that don't
+    depend on each other are written side by side. Every table is
     conformed to its declared schema. Only after every write succeeded is one
     commit record appended; the nine tables are then registered as views
     (``silver_crm_cust_info`` ... ``gold_fact_sales``).
@@ -130,20 +131,17 @@ def publish_warehouse(spark: SparkSession, bronze: dict[str, DataFrame],
     wh = warehouse or Warehouse(spark)
     snapshot = new_snapshot_id()
     silver = silver_frames(bronze, as_of)
-    paths = {}
-    for qualified, feed in SILVER_TABLES.items():
-        paths[qualified] = wh.write(conform_schema(silver[feed], SILVER_SCHEMAS[feed]),
-                                    "silver", feed, snapshot)
-    stored = {feed: spark.read.parquet(paths[q]) for q, feed in SILVER_TABLES.items()}
+    written = wh.write_all({feed: conform_schema(rows, SILVER_SCHEMAS[feed])
+                            for feed, rows in silver.items()}, "silver", snapshot)
+    stored = {feed: spark.read.parquet(path) for feed, path in written.items()}
+    paths = {qualified: written[feed] for qualified, feed in SILVER_TABLES.items()}
     customers, n_customers = build_dim_customers(
         stored[CUSTOMERS.name], stored[DEMOGRAPHICS.name], stored[LOCATIONS.name])
     products, n_products = build_dim_products(stored[PRODUCTS.name], stored[CATEGORIES.name])
-    paths["gold.dim_customers"] = wh.write(
-        conform_schema(customers, GOLD_SCHEMAS["dim_customers"]), "gold", "dim_customers",
-        snapshot)
-    paths["gold.dim_products"] = wh.write(
-        conform_schema(products, GOLD_SCHEMAS["dim_products"]), "gold", "dim_products",
-        snapshot)
+    dimensions = wh.write_all({
+        "dim_customers": conform_schema(customers, GOLD_SCHEMAS["dim_customers"]),
+        "dim_products": conform_schema(products, GOLD_SCHEMAS["dim_products"])}, "gold", snapshot)
+    paths |= {f"gold.{name}": path for name, path in dimensions.items()}
     fact = build_fact_sales(stored[SALES.name],
                             spark.read.parquet(paths["gold.dim_products"]),
                             spark.read.parquet(paths["gold.dim_customers"]),

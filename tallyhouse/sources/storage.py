@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +67,16 @@ class Warehouse:
         writer.parquet(path)
         return path
 
+    def write_all(self, tables: Mapping[str, DataFrame], layer: str, snapshot: str
+                  ) -> dict[str, str]:
+        """Write independent tables side by side; returns each one's path.
+
+        Small tables leave most of a cluster idle, so their jobs share it.
+        """
+        with ThreadPoolExecutor(max(1, len(tables))) as pool:
+            paths = pool.map(lambda name: self.write(tables[name], layer, name, snapshot), tables)
+            return dict(zip(tables, paths))
+
     def _log(self, scope: str) -> str:
         return f"{self.root}/_commits/scope={scope}"
 
@@ -77,6 +89,42 @@ class Warehouse:
          .write.json(f"{self._log(scope)}/{new_snapshot_id()}"))
         return Commit(scope, snapshot, dict(tables), dict(counts or {}))
 
+    def commits(self) -> DataFrame:
+        """Every commit of every scope (:data:`COMMIT_SCHEMA`)."""
+        return (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                .json(f"{self.root}/_commits"))
+
+    def superseded(self) -> DataFrame:
+        """Table copies that a later commit of their scope has replaced.
+
+        One row per copy: table_name, path, files, bytes, created_at, replaced_at and
+        age_days, the time since it was replaced. A copy that any scope's newest commit
+        still names isn't listed. Nothing is removed: that is left to the operator.
+        File sizes come from Spark's listing of the folders; no file is opened.
+        """
+        w = Window.partitionBy("scope").orderBy("committed_at", "snapshot")
+        named = (self.commits().withColumn("replaced_at", F.lead("committed_at").over(w))
+                 .select("replaced_at", "committed_at", F.explode("tables")
+                         .alias("table_name", "path")))
+        old = (named.groupBy("path").agg(
+            F.min("table_name").alias("table_name"), F.min("committed_at").alias("created_at"),
+            F.max("replaced_at").alias("replaced_at"),
+            F.bool_or(F.col("replaced_at").isNull()).alias("current"))
+            .filter("NOT current"))
+        # Listings name the file system in front of a path; records may not.
+        bare = F.regexp_replace("path", "^[a-zA-Z0-9+.-]+:(//[^/]*)?", "")
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .option("pathGlobFilter", "*.parquet").load(self.root)
+                 .groupBy(F.regexp_replace(bare, "/[^/]*$", "").alias("folder"))
+                 .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
+        sized = old.join(files, bare == F.col("folder"), "left")
+        return sized.select(
+            "table_name", "path", F.coalesce("files", F.lit(0)).alias("files"),
+            F.coalesce("bytes", F.lit(0)).alias("bytes"),
+            F.timestamp_millis("created_at").alias("created_at"),
+            F.timestamp_millis("replaced_at").alias("replaced_at"),
+            F.datediff(F.current_timestamp(), F.timestamp_millis("replaced_at")).alias("age_days"))
+
     def latest(self, scope: str, snapshot: str | None = None) -> Commit | None:
         """The newest commit of ``scope`` (or of one ``snapshot`` in it), or None."""
         try:

@@ -6,10 +6,10 @@ import tempfile
 import time
 from collections import Counter
 
-from tallyhouse.schemas import SALES
+from tallyhouse.schemas import CUSTOMERS, SALES
 from tallyhouse.streaming import (
-    DailyStreamPaths, IngestPaths, daily_totals, ingested_sales, late_lines,
-    run_daily_sales_stream, run_sales_ingest)
+    CustomerStreamPaths, DailyStreamPaths, IngestPaths, customer_changes, daily_totals,
+    ingested_sales, late_lines, run_daily_sales_stream, run_newest_customers, run_sales_ingest)
 
 # Made-up extract files: (file name, lines). Each line is
 # (order, product, customer, order_dt, ship_dt, due_dt, sales, qty, price).
@@ -126,3 +126,26 @@ def test_ingest_is_exactly_once(spark):
                       if len(line[0]) <= 25}
     assert len(table) == len(distinct_lines)
     assert spark.read.parquet(paths.quarantine).count() == 1
+
+
+def test_newest_customer_changes_across_restarts(spark, tmp_path):
+    """Out of order arrival: one row per change, and in the end the batch result."""
+    day = dt.date
+    first = [(1, "CU1", " Ann ", "Berg", "S", "F", day(2024, 1, 5)),
+             (1, "CU1", "Ann", "Old", "S", "F", day(2023, 1, 5)),
+             (2, "CU2", "Bo", "Dahl", "M", None, None), (None, "TMP", "x", "y", None, None, None),
+             (7, "WIDER-THAN-DECLARED", "Eve", "Lind", "S", "F", day(2024, 1, 1))]
+    second = [(1, "CU1", "Ann", "Late", "S", "F", day(2022, 1, 1)),
+              (2, "CU2", "Bo", "Dahl", "M", "M", day(2020, 1, 1)),
+              (3, "CU3", "Cy", "Ek", "S", "M", day(2024, 2, 2))]
+    third = [(1, "CU1", "Ann", "Falk", "M", "F", day(2024, 3, 3)), *first]
+    paths = CustomerStreamPaths(*(str(tmp_path / n) for n in ("landing", "changes", "checkpoint")))
+    for batch in (first, second, third):
+        (spark.createDataFrame(batch, CUSTOMERS.schema).coalesce(1)
+         .write.mode("append").parquet(paths.landing))
+        run_newest_customers(spark, paths)
+    got = {(r["cst_id"], r["change"]): (r["cst_lastname"], r["cst_create_date"], r["replaced_date"])
+           for r in customer_changes(spark, paths).collect()}
+    assert got == {(1, 1): ("Berg", day(2024, 1, 5), None), (2, 1): ("Dahl", None, None),
+                   (2, 2): ("Dahl", day(2020, 1, 1), None), (3, 1): ("Ek", day(2024, 2, 2), None),
+                   (1, 2): ("Falk", day(2024, 3, 3), day(2024, 1, 5))}
