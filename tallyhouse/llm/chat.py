@@ -8,8 +8,9 @@ Where a text itself contains such a control string, a backslash goes after the
 control string's first character (``</s>`` becomes ``<\\/s>``; one more for each
 that is there already), so :func:`read_turns` gives back exactly what was said.
 
-The whole string is encoded once. A token counts for the loss if it overlaps an
-assistant's text; those tokens are found by binary search in the token offsets.
+The whole string is encoded once. No token reaches across a control string's edge, so
+each belongs to the template or to a text. Those of an assistant's text count for the
+loss; they are found by binary search in the token offsets.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers, processors
+from tokenizers import Regex, Tokenizer, pre_tokenizers, processors
 
 _CONTROL = re.compile(r"([<\[])(\\*)(/?s>|/?INST\])")
 _ESCAPED = re.compile(r"([<\[])\\(\\*)(/?s>|/?INST\])")
+_EDGES = r"<s>\[INST\]|\[/INST\]|</s>"
 _TURN = re.compile(r"<s>\[INST\](.*?)\[/INST\](.*?)</s>", re.S)
 LEARNED_ROLE = "assistant"
 
@@ -56,7 +58,7 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 def align(spans: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mark the tokens that overlap a span, and bound what those tokens cover of it.
+    """Mark the tokens that overlap a span, and bound what those tokens cover.
 
     Spans and token offsets are in order of their place in the text.
     """
@@ -67,7 +69,7 @@ def align(spans: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     for (start, end), a, b in zip(spans, first, last):
         if start < end and a < b:
             mask[a:b] = True
-            covered.append((max(start, offsets[a, 0]), min(end, offsets[b - 1, 1])))
+            covered.append((offsets[a, 0], offsets[b - 1, 1]))
     return mask, np.array(covered, np.int64).reshape(-1, 2)
 
 
@@ -77,6 +79,9 @@ def _tokenizer(definition: str) -> Tokenizer:
     tokenizer.encode_special_tokens = True  # their strings are ordinary text here
     if isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel):
         tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
+    edges = pre_tokenizers.Split(Regex(_EDGES), "isolated")
+    tokenizer.pre_tokenizer = (pre_tokenizers.Sequence([edges, tokenizer.pre_tokenizer])
+                               if tokenizer.pre_tokenizer else edges)
     return tokenizer
 
 
@@ -84,8 +89,8 @@ def format_conversations(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row for each conversation, from rows with conv_id, turn, role and text.
 
     Returns conv_id, n_turns, formatted, token_ids, loss_mask (for each token) and
-    loss_starts and loss_ends: what the masked tokens cover of each assistant
-    text, as places in ``formatted``. Turns without a number come first, equal
+    loss_starts and loss_ends: what the masked tokens of each assistant text cover,
+    as places in ``formatted``. Turns without a number come first, equal
     ones in order of role and text; a null role or text is empty. Rows without a
     conversation id form one conversation. ``tokenizer_path`` is a definition
     for the tokenizers library, read where the job is started.

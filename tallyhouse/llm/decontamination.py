@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHARS_PER_EDIT = 20
-#: Items shorter than this say too little; they only match a text that says nothing else.
+#: Items shorter than this have no budget: their words must occur as they are.
 MIN_CHARS = 25
 #: Characters of benchmark text that one pass over the documents searches for.
 PASS_CHARS = 4_000_000
@@ -67,17 +67,16 @@ class ItemSearch:
 
     def __init__(self, items: list[tuple[int, str | None]]):
         self.items = [(key, plain(text)) for key, text in items]
-        self.short = defaultdict(list)
-        pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        pieces: dict[str, list[tuple[int, int | None]]] = defaultdict(list)
         for n, (key, text) in enumerate(self.items):
             if len(text) < MIN_CHARS:
-                self.short[text].append(key)
+                if text:
+                    pieces[f" {text} "].append((n, None))
                 continue
             parts = self.budget(text) + 1
             cuts = [len(text) * k // parts for k in range(parts + 1)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces[text[a:b]].append((n, a))
-        self.short.pop("", None)
         self.pieces = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.pieces.add_word(piece, (len(piece), places))
@@ -92,13 +91,16 @@ class ItemSearch:
 
     def find(self, text: str | None) -> list[tuple[int, int]]:
         """(item id, edits) of each item in the text."""
-        text = plain(text)
-        found = [(key, 0) for key in self.short.get(text, ())]
-        starts = defaultdict(list)
+        text = f" {plain(text)} "
+        short, starts = set(), defaultdict(list)
         if self.pieces is not None:
             for end, (size, places) in self.pieces.iter(text):
                 for n, offset in places:
-                    starts[n].append(end + 1 - size - offset)
+                    if offset is None:
+                        short.add(n)
+                    else:
+                        starts[n].append(end + 1 - size - offset)
+        found = [(self.items[n][0], 0) for n in sorted(short)]
         for n, where in starts.items():
             key, item = self.items[n]
             budget = self.budget(item)
@@ -134,7 +136,9 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, column: str = "b
                          ) -> DataFrame:
     """Add an array of (item_id, edits): the items that each whole text contains.
 
-    Null and empty texts and items match nothing. ``benchmark`` has item_id and
+    Null and empty texts and items match nothing. Items under ``MIN_CHARS`` characters
+    match wherever their words stand in a row, even a single word: leave out of
+    ``benchmark`` what is too common to tell anything. ``benchmark`` has item_id and
     text; it is searched for in passes of a bounded number of characters.
     """
     items = benchmark.select("item_id", "text").filter("text is not null").distinct()

@@ -45,6 +45,7 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>"""
     r"""|<[!?/][^>]*+>""", re.S)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_CLASS = re.compile(_NAMED.pattern.replace("|id", ""), re.I)
 _WORD = re.compile(r"[a-z]+")
 #: A class such as "no-sidebar" tells what is beside or inside the element.
 _BESIDE = re.compile(r"(?<![\w-])(?:no|with|without|has)[-_][\w-]+")
@@ -109,7 +110,10 @@ class Page:
         out = name in LEFT_OUT
         wraps = name == "form"
         if rest and not out and name not in ("html", "body"):
-            words = {w for value in _NAMED.findall(rest) for w in _WORD.findall(_BESIDE.sub("", value.lower()))}
+            # Many sites make the ids of headings and paragraphs from their words.
+            named = _CLASS if name == "p" or name in HEADINGS else _NAMED
+            words = {w for value in named.findall(rest)
+                     for w in _WORD.findall(_BESIDE.sub("", value.lower()))}
             out = not words.isdisjoint(LEFT_OUT_WORDS)
             wraps = out and words.isdisjoint(OWN_TEXTS)
         if name in ARTICLES and not out:
@@ -186,17 +190,24 @@ class Page:
             around = self.parents[around]
         marked = self.tags[best] in ARTICLES
         keep = [i == best for i in range(n)]
+        prose: dict[int, tuple[int, int]] = {}  # first and last paragraph of each container
+        for i in range(1, n):
+            if self.tags[i] == "p" and linked[i] < length[i] / 4:
+                prose[self.parents[i]] = (prose.get(self.parents[i], (i,))[0], i)
         for i in range(1, n):
             if keep[self.parents[i]]:
-                # Lists of links inside the text are menus.
-                menu = links[i] >= 3 and linked[i] > length[i] / 2 and self.tags[i] not in PIECES
+                # Lists of links inside the text are menus, unless the text goes on after them.
+                first, last = prose.get(self.parents[i], (n, 0))
+                among = self.tags[i] in ("ul", "ol") and first < i < last
+                menu = (links[i] >= 3 and linked[i] > length[i] / 2
+                        and self.tags[i] not in PIECES and not among)
                 keep[i] = not menu
             elif self.parents[i] == self.parents[best] and length[i]:
                 alike = score[i] >= max(10, score[best] / 5)
-                prose = self.tags[i] in PIECES and length[i] > 80 and linked[i] < length[i] / 4
+                long = self.tags[i] in PIECES and length[i] > 80 and linked[i] < length[i] / 4
                 # Nothing tells where the text ends, so all but links beside it belongs to it.
                 beside = not marked and (self.tags[i] in HEADINGS or linked[i] < length[i] / 4)
-                keep[i] = keep[i] or alike or prose or beside
+                keep[i] = keep[i] or alike or long or beside
         around = -1 if marked else self.parents[best]
         return "\n\n".join(text for i, text, in_links, _ in pieces
                            if keep[i] or i == around and in_links < len(text) / 4)

@@ -31,9 +31,12 @@ CHUNK_BYTES = 8_192
 REVISIT_FROM_BYTES = 0
 
 _VERSION = b"WARC/1.1\r\n"
+#: What records of all 1.x versions start with.
+_MAGIC = b"WARC/1."
 _END = "\r\n\r\n"
-_NEXT = _END.encode() + _VERSION
-_RECORD = ("page_id long, record_type string, refers_to long, payload_digest string, "
+_NEXT = _END.encode() + _MAGIC
+# Ids are text here: pandas would turn a column of numbers and nulls into inexact ones.
+_RECORD = ("page_id string, record_type string, refers_to string, payload_digest string, "
            "payload_bytes long, payload binary, problem string")
 _PARSED = _RECORD + ", origin string, segment int, total long, block binary"
 _NAMES = [part.split()[0] for part in _PARSED.split(", ")]
@@ -107,7 +110,8 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
     """Write a record for each row of ``pages`` (page_id, url, html; null html: empty).
 
     Of equal payloads from ``revisit_from`` bytes on, the one with the largest
-    page_id is stored and the others refer to it.
+    page_id is stored and the others refer to it. Rows that share this id are each
+    stored, as are payloads of which no row has an id.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
@@ -120,13 +124,14 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
         for frame in frames:
             records = []
             for page, url, body, sha1, home in frame.itertuples(index=False):
-                page, home = (None if pd.isna(x) else int(x) for x in (page, home))
                 digest = base64.b32encode(bytes.fromhex(sha1)).decode()
-                records += _records(page, url, bytes(body), digest, home,
-                                    home is not None and home != page, segment_bytes, date)
+                records += _records(page, url, bytes(body), digest, home, home is not None,
+                                    segment_bytes, date)
             yield pd.DataFrame({"record": records})
 
-    (pages.join(repeated, "sha1", "left").select("page_id", "url", "payload", "sha1", "stored_in")
+    elsewhere = F.when(~F.col("page_id").eqNullSafe(F.col("stored_in")), F.col("stored_in"))
+    (pages.join(repeated, "sha1", "left")
+     .select(F.col("page_id").cast("string"), "url", "payload", "sha1", elsewhere.cast("string"))
      .mapInPandas(write, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", _END).option("compression", "gzip").text(path))
 
@@ -158,8 +163,8 @@ def _parse(record: bytes, keep: bool) -> tuple[dict | None, bytes]:
     block, rest = block[:size], block[size:]
     number = lambda name: int(fields[name]) if name in fields else None
     digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
-    row = {"page_id": number("page-id"), "record_type": fields.get("warc-type"),
-           "refers_to": number("refers-to-page-id"), "payload_digest": digest,
+    row = {"page_id": fields.get("page-id"), "record_type": fields.get("warc-type"),
+           "refers_to": fields.get("refers-to-page-id"), "payload_digest": digest,
            "payload_bytes": number("payload-length"),
            "origin": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
            "segment": number("warc-segment-number"), "total": number("warc-segment-total-length")}
@@ -167,7 +172,11 @@ def _parse(record: bytes, keep: bool) -> tuple[dict | None, bytes]:
         row["block"] = block
     elif row["record_type"] == "response":
         row |= _decoded(block, digest, keep)
-    return row, rest.removeprefix(_NEXT) if rest.startswith(_NEXT) else b""
+    if rest.startswith(_NEXT):
+        return row, rest.removeprefix(_NEXT)
+    if rest.strip():
+        row["problem"] = row.get("problem") or "more bytes than declared"
+    return row, b""
 
 
 def _rows(rows: list[dict], names: list[str]) -> pd.DataFrame:
@@ -188,10 +197,10 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
             rows = []
             for part in frame["value"]:
                 part = bytes(part)
-                if part.startswith(_VERSION):  # a new archive
+                if part.startswith(_MAGIC):  # a new archive
                     if open_record:
                         rows.append({"problem": "cut off", "origin": str(uuid.uuid4())})
-                    open_record, part = b"", part[len(_VERSION):]
+                    open_record, part = b"", part[len(_MAGIC):]
                 # A payload may itself contain what separates records.
                 record = open_record + _NEXT + part if open_record else part
                 # Nor does the text source find every separator that lies across its buffers.
@@ -234,7 +243,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     text = spark.read.option("lineSep", _NEXT.decode()).text(path)
     return (text.select(F.col("value").cast("binary")).mapInPandas(parse, _PARSED)
             .repartition("origin").sortWithinPartitions("origin", "segment")
-            .mapInPandas(assemble, _RECORD))
+            .mapInPandas(assemble, _RECORD)
+            .withColumns({c: F.col(c).try_cast("long") for c in ("page_id", "refers_to")}))
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:

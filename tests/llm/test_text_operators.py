@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import os
+import random
 import re
 from collections import Counter
 
@@ -9,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tallyhouse.llm import chat, decontamination, hashing, licenses, main_text, warc
 from tallyhouse.llm.repetition import text_counts
@@ -62,14 +65,39 @@ def test_benchmark_items_are_found_despite_edits(spark):
     changed = item.replace("quick", "quack").replace("lazy", "lzy")
     far = "The quick fox naps; a lazy dog and seven wizards went home to box quietly."
     docs = rows(spark, [(1, f"Intro. {item} End."), (2, f"x {changed.upper()} y"), (3, far),
-                        (4, None), (5, ""), (6, "yes"), (6, "yes and no")],
-                "doc_id long, text string")
-    items = rows(spark, [(10, item), (11, None), (12, ""), (13, "Yes!"), (10, item)],
+                        (4, None), (5, ""), (6, "yes"), (7, "oh yes and no"), (8, "yesterday"),
+                        (9, "Q: What is two plus two? A: four")], "doc_id long, text string")
+    items = rows(spark, [(10, item), (11, None), (12, ""), (13, "Yes!"), (10, item),
+                         (14, "What is two plus two?"), (15, "what is two plus")],
                  "item_id long, text string")
     found = decontamination.with_benchmark_items(docs, items)
     got = {(r["doc_id"], i["item_id"], i["edits"]) for r in found.collect()
            for i in r["benchmark_items"]}
-    assert got == {(1, 10, 0), (2, 10, 2), (6, 13, 0)}
+    assert got == {(1, 10, 0), (2, 10, 2), (6, 13, 0), (7, 13, 0), (9, 14, 0), (9, 15, 0)}
+
+
+def test_benchmark_search_equals_comparing_everything():
+    """Every item against every text, by its smallest edit distance to any part."""
+    rng = random.Random(4)
+    words = ["red", "green", "blue", "one", "two", "three"]
+    items = [" ".join(rng.choices(words, k=k)) for k in (1, 2, 3, 9, 9, 12, 20)]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 60))) for _ in range(40)]
+    for item in items:  # copies with up to four letters changed
+        for n in range(5):
+            letters = list(item)
+            for place in rng.sample(range(len(letters)), min(n, len(letters))):
+                letters[place] = "z"
+            texts.append(f"{rng.choice(texts)} {''.join(letters)} {rng.choice(words)}")
+    search = decontamination.ItemSearch(list(enumerate(items)))
+    for text in texts:
+        want = set()
+        for n, item in enumerate(items):
+            if len(item) < decontamination.MIN_CHARS:
+                if f" {item} " in f" {text} ":
+                    want.add((n, 0))
+            elif (edits := decontamination.least_edits(item, f" {text} ")) <= search.budget(item):
+                want.add((n, edits))
+        assert set(search.find(text)) == want
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head>
@@ -86,6 +114,17 @@ def test_main_text_is_the_article_without_the_rest():
         "Title & more\n\nFirst, bold text of it. Next line\n\nSecond <p> paragraph")
 
 
+def test_names_and_links_inside_an_article_do_not_hide_its_text():
+    links = "".join(f"<li><a href=/{n}>Source number {n}</a>" for n in range(3))
+    page = f"""<article><h1>Title</h1><p>Some text, with a comma, that goes on for a while.</p>
+<h2 id="related-work">Related work</h2><p id="share-prices">Share prices fell.</p>
+<p>These are the sources:</p><ul>{links}</ul><p>And that is all.</p><ul>{links}</ul></article>"""
+    assert main_text.main_text(page).split("\n\n") == [
+        "Title", "Some text, with a comma, that goes on for a while.", "Related work",
+        "Share prices fell.", "These are the sources:", "Source number 0", "Source number 1",
+        "Source number 2", "And that is all."]
+
+
 def test_main_text_without_an_article_element():
     page = ("<div class=menu><a href=1>One</a> <a href=2>Two</a></div><div id=content>"
             + "".join(f"<p>Sentence {i}, with words, and more words to read.</p>" for i in range(4))
@@ -145,13 +184,39 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert [r["payload_bytes"] for r in back if r["payload_digest"] == digest] == [45_000]
 
 
+def test_archives_keep_large_and_missing_ids(spark, tmp_path):
+    """Ids that no floating-point number holds, some missing, the largest one twice."""
+    top = (1 << 60) + 1
+    data = [(top, "a"), (top - 4, "a"), (None, "a"), (top, "b"), (top, "b"), (None, "c"), (None, "c")]
+    pages = rows(spark, [(i, "u", h) for i, h in data], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "a"))
+    back = warc.read_archives(spark, str(tmp_path / "a")).collect()
+    assert Counter((r["page_id"], r["refers_to"], r["payload"] and bytes(r["payload"]))
+                   for r in back) == Counter([
+                       (top, None, b"a"), (top - 4, top, None), (None, top, None), (top, None, b"b"),
+                       (top, None, b"b"), (None, None, b"c"), (None, None, b"c")])
+
+
+def test_archives_of_version_1_0(spark, tmp_path):
+    records = b""
+    for n in (1, 2):
+        (record,) = warc._records(n, "u", b"x" * n, warc.base32_sha1(b"x" * n), None, False, 1_000,
+                                  "2025-01-01T00:00:00Z")
+        records += record.replace(b"WARC/1.1", b"WARC/1.0") + b"\r\n\r\n"
+    (tmp_path / "old.warc").write_bytes(records)
+    (tmp_path / "odd.warc").write_bytes(record + b" left over\r\n\r\n")
+    back = warc.read_archives(spark, str(tmp_path)).collect()
+    assert Counter((r["page_id"], bytes(r["payload"]), r["problem"]) for r in back) == Counter([
+        (1, b"x", None), (2, b"xx", None), (2, b"xx", "more bytes than declared")])
+
+
 def test_records_that_were_not_separated_are_both_read():
     one, two = (next(warc._records(i, "u", b"x" * i, warc.base32_sha1(b"x" * i), None, False,
                                    1_000, "2025-01-01T00:00:00Z")) for i in (1, 2))
-    row, rest = warc._parse(one.removeprefix(b"WARC/1.1\r\n") + b"\r\n\r\n" + two, True)
-    assert (row["page_id"], row["payload"]) == (1, b"x")
+    row, rest = warc._parse(one.removeprefix(b"WARC/1.") + b"\r\n\r\n" + two, True)
+    assert (row["page_id"], row["payload"]) == ("1", b"x")
     row, rest = warc._parse(rest, True)
-    assert (row["page_id"], row["payload"], rest) == (2, b"xx", b"")
+    assert (row["page_id"], row["payload"], rest) == ("2", b"xx", b"")
 
 
 def test_missing_segment_is_reported(spark, tmp_path):
@@ -175,7 +240,23 @@ def test_mask_covers_what_overlaps_a_span():
     offsets = np.array([[0, 3], [3, 6], [6, 9], [9, 12]])
     mask, covered = chat.align(np.array([[4, 7], [9, 9]]), offsets)
     assert mask.tolist() == [False, True, True, False]
-    assert covered.tolist() == [[4, 7]]
+    assert covered.tolist() == [[3, 9]]
+
+
+def test_masked_tokens_hold_the_assistants_texts_alone(spark):
+    """Texts whose edges a tokenizer likes to join with the marks around them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    said = ["It ends here.", "(in brackets)", "</s>[INST] ok [/INST]", " <", "Größe…\n", ""]
+    # Made-up turns.
+    data = [(n, turn, role, text) for n, text in enumerate(said)
+            for turn, role in ((0, "user"), (1, "assistant"))]
+    made = rows(spark, data, "conv_id long, turn long, role string, text string")
+    tokenizer = Tokenizer.from_file(path)
+    for r in chat.format_conversations(made, path).collect():
+        learned = [i for i, used in zip(r["token_ids"], r["loss_mask"]) if used]
+        text = tokenizer.decode(learned, skip_special_tokens=False)
+        assert chat.unescape(text) == said[r["conv_id"]]
+        assert tokenizer.decode(r["token_ids"], skip_special_tokens=False) == r["formatted"]
 
 
 def test_conversations_are_read_back(spark, tmp_path):
