@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import decontamination, mixing, quality_rules, simhash, toxicity
 from tallyhouse.llm.scratch import stored
 
+#: Words that a benchmark item needs to give a document away.
+MIN_ITEM_WORDS = 4
+
 
 def free_name(docs: DataFrame, name: str) -> str:
     """``name``, followed by underscores if ``docs`` has such a column (in any case)."""
@@ -83,8 +86,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Remove documents that contain a benchmark item; null and empty texts contain none."""
-    benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    """Remove documents that contain a benchmark item; null and empty texts contain none.
+
+    Items of fewer than ``MIN_ITEM_WORDS`` words occur in any text and don't count.
+    """
+    benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet").filter(
+        F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= MIN_ITEM_WORDS)
     items = free_name(docs, "items")
     return decontamination.with_benchmark_items(docs, benchmark, items).filter(
         F.size(items) == 0).select(docs.columns)
