@@ -30,7 +30,7 @@ from tallyhouse.llm.samples import fold, labelled_sample
 
 #: Labelled documents that the model is trained on, at most.
 TRAINING_ROWS = 4000
-EPOCHS = 5
+EPOCHS = 8
 HELD_OUT_FOLDS = 3
 #: Probability from which a document counts as toxic, unless its language has its own.
 TOXIC_FROM = 0.7
@@ -40,6 +40,9 @@ PREFIXES = (4, 5, 6, 7, 8)
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
+#: Windows are dealt in turn to so many groups, each pooled by its maximum, so that words
+#: which mean little alone add up.
+GROUPS = 4
 _PAD = max(WIDTHS) - 1
 
 #: Letters in lower case, digits and all bytes of other scripts stay; the rest is space.
@@ -95,24 +98,29 @@ class ToxicityModel:
     def margins(self, texts: Iterable[str | None], table: np.ndarray) -> np.ndarray:
         """Uncalibrated output for each whole text; ``table`` comes from :meth:`rows`."""
         texts = list(texts)
-        pooled = np.zeros((len(texts), len(WIDTHS) * FILTERS), np.float32)
+        pooled = np.zeros((len(texts), GROUPS * len(WIDTHS) * FILTERS), np.float32)
         for block in blocks(texts, _LETTERS):
             buckets, first, last = _buckets(block)
             if not len(buckets):
                 continue
-            # Zero vectors between parts keep windows from reaching the next text.
-            gaps = _PAD * np.arange(len(first))
-            words = np.zeros((len(buckets) + _PAD * (len(first) + 1), DIMENSIONS), np.float32)
-            place = np.arange(len(buckets)) + np.repeat(gaps, last - first)
+            # Zero vectors between parts keep windows from reaching the next text, and let
+            # each part start with the first group.
+            room = -(-(last - first + _PAD) // GROUPS) * GROUPS
+            starts = np.cumsum(room) - room
+            words = np.zeros((room.sum() + _PAD, DIMENSIONS), np.float32)
+            place = np.arange(len(buckets)) + np.repeat(starts - first, last - first)
             known = table[buckets]
             some = np.flatnonzero(known.any(axis=1))
             words[place[some]] = self.vectors[known[some]].sum(axis=1)
             out = self.responses(words)
-            full = first < last
-            bounds = np.stack([(first + gaps)[full], (last + gaps)[full]], axis=1).ravel()
-            most = np.maximum.reduceat(out, bounds, axis=0)[::2]
+            each = np.zeros_like(out)  # windows that start behind a part's last word don't count
+            each[place] = np.maximum(out[place], 0)
+            each = each.reshape(len(out) // GROUPS, -1)
+            full = np.flatnonzero(first < last)
+            most = np.maximum.reduceat(each, starts[full] // GROUPS, axis=0)
             np.maximum.at(pooled, block.owners[full], most)
-        return pooled @ self.output[:-1] + self.output[-1]
+        return (pooled.reshape(len(texts), GROUPS, -1).sum(axis=1) @ self.output[:-1]
+                + self.output[-1])
 
     def probabilities(self, texts: Iterable[str | None], table: np.ndarray) -> np.ndarray:
         margin = self.slope * self.margins(texts, table) + self.intercept
@@ -147,7 +155,7 @@ def _leaning(words: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, n
 
 
 def train(texts: list[str | None], labels: np.ndarray, weights: np.ndarray,
-          languages: list[str | None] | None = None, epochs: int = EPOCHS, rate: float = 0.1,
+          languages: list[str | None] | None = None, epochs: int = EPOCHS, rate: float = 0.05,
           seed: int = 3) -> ToxicityModel:
     """Fit, calibrate and choose thresholds; without both classes nothing is toxic."""
     rng = np.random.default_rng(seed)
@@ -178,18 +186,20 @@ def train(texts: list[str | None], labels: np.ndarray, weights: np.ndarray,
                 continue
             inputs = vectors[rows].sum(axis=1)
             out = model.responses(inputs)
-            best = out.argmax(axis=0)
-            pooled = np.maximum(out[best, np.arange(out.shape[1])], 0)
-            margin = float(pooled @ output[:-1] + output[-1])
+            groups = min(GROUPS, len(out))
+            best = np.stack([out[g::GROUPS].argmax(axis=0) * GROUPS + g for g in range(groups)])
+            pooled = np.maximum(np.take_along_axis(out, best, axis=0), 0)
+            total = pooled.sum(axis=0)
+            margin = float(total @ output[:-1] + output[-1])
             error = step * (labels[fit[i]] - 1 / (1 + np.exp(-np.clip(margin, -30, 30))))
-            # Only the words under each filter's best window have a gradient.
-            pull = (error * output[:-1] * (pooled > 0))[_FILTER, None]
-            at = best[_FILTER] + _OFFSET
+            # Only the words under each filter's best windows have a gradient.
+            pull = (error * output[:-1] * (pooled > 0))[:, _FILTER, None]
+            at = best[:, _FILTER] + _OFFSET
             change = pull * filters
-            filters += pull * inputs[at]
-            np.add.at(vectors, rows[at], change[:, None, :])
+            filters += (pull * inputs[at]).sum(axis=0)
+            np.add.at(vectors, rows[at], change[:, :, None, :])
             vectors[0] = 0
-            output[:-1] += error * pooled
+            output[:-1] += error * total
             output[-1] += error
     held = np.flatnonzero(calibrate)
     margins = model.margins([texts[i] for i in held], table)
