@@ -59,3 +59,12 @@ def running_total(df: DataFrame, partition: Sequence[str], order: Sequence[Colum
     w = (Window.partitionBy(*partition).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return df.withColumn(name, F.sum(value).over(w))
+
+
+def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition ``df`` by ``keys`` for work that is long although its groups are small.
+
+    Adaptive execution would merge partitions with few bytes and leave the groups to a
+    few tasks; a number given here stays.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import DEFAULT_AS_OF
 from tallyhouse.functions.text import natural_key
+from tallyhouse.operators.aggregates import spread_groups
 from tallyhouse.operators.discovery import candidate_keys
 from tallyhouse.operators.keys import surrogate_key
 from tallyhouse.plans.bronze import bronze_frames
@@ -132,34 +133,41 @@ def split_prices(days: np.ndarray, prices: np.ndarray, lines: np.ndarray,
     """
     day, row = np.unique(days, return_inverse=True)
     price, column = np.unique(prices, return_inverse=True)
-    counts = np.zeros((len(day) + 1, len(price)))
-    np.add.at(counts, (row + 1, column), lines)
-    counts = counts.cumsum(axis=0)  # lines up to each day, by price
-
-    def medians(held: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Median price, number of lines and deviation for each row of counts by price."""
-        below = held.cumsum(axis=1)
-        total = below[:, -1]
-        middle = (below < ((total + 1) // 2)[:, None]).sum(axis=1)
+    counts = np.zeros((len(day), len(price)))
+    np.add.at(counts, (row, column), lines)
+    # Lines, and their sum of prices, up to each day and up to each price.
+    below, value = (np.pad(x, ((1, 0), (0, 0))).cumsum(axis=0).cumsum(axis=1)
+                    for x in (counts, counts * price))
+
+    def medians(first: int) -> tuple[np.ndarray, np.ndarray]:
+        """Lower median price and deviation of the days from ``first`` to each later one."""
+        held = below[first + 1:] - below[first]
+        total = held[:, -1]
+        middle = (held >= ((total + 1) // 2)[:, None]).argmax(axis=1)
+        days = np.arange(len(total))
+        under = value[first + 1 + days, middle] - value[first, middle]
+        over = value[first + 1:, -1] - value[first, -1] - under
         median = price[middle]
-        return median, total, (np.abs(price - median[:, None]) * held).sum(axis=1)
+        return median, over - under + median * (2 * held[days, middle] - total)
 
-    cost = period_cost * medians(counts[-1:])[0][0]
-    slack = 1e-9 * max(1.0, abs(cost))
+    cost = period_cost * medians(0)[0][-1]
+    slack = 1e-9 * abs(cost) + 1e-12 * abs(value[-1, -1])  # what rounding may add
     # From the last day back: the best split of the days from each one on.
     total, periods = np.zeros(len(day) + 1), np.zeros(len(day) + 1, int)
     choice: list[tuple] = [()] * len(day)
     for first in reversed(range(len(day))):
-        median, size, deviation = medians(counts[first + 1:] - counts[first])
+        median, deviation = medians(first)
         every = deviation + cost + total[first + 1:]
         near = np.flatnonzero(every <= every.min() + slack)
-        end = near[np.argmin(periods[first + 1:][near])]
-        total[first], periods[first] = every[end], periods[first + 1 + end] + 1
-        choice[first] = (first + 1 + end, median[end], int(size[end]), deviation[end])
+        last = near[np.argmin(periods[first + 1:][near])]
+        end = first + 1 + last
+        total[first], periods[first] = every[last], periods[end] + 1
+        choice[first] = (end, median[last])
     found, at = [], 0
     while at < len(day):
-        end, *values = choice[at]
-        found.append((day[at], *values))
+        end, median = choice[at]
+        held = counts[at:end].sum(axis=0)
+        found.append((day[at], median, int(held.sum()), float(np.abs(price - median) @ held)))
         at = end
     return found
 
@@ -186,7 +194,7 @@ def price_periods(sales: DataFrame) -> DataFrame:
         periods["product_number"] = frame["product_number"].iloc[0]
         return periods
 
-    return counts.groupBy("product_number").applyInPandas(
+    return spread_groups(counts, "product_number").groupBy("product_number").applyInPandas(
         split, "product_number string, valid_from date, valid_to date, price double,"
         " lines bigint, deviation double")
 
