@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.scratch import stored
 from tallyhouse.llm.simhash import merge
 from tallyhouse.llm.small_world import SmallWorld
+from tallyhouse.operators.aggregates import spread_groups
 from tallyhouse.operators.graph import component_roots
 
 MIN_COSINE = 0.95
@@ -173,7 +174,7 @@ def vector_links(distinct: DataFrame, min_cosine: float = MIN_COSINE, shard: int
         F.ceil(F.count(F.lit(1)) / shard).alias("shards"))
     dealt = distinct.join(totals, size == totals["size"]).withColumn(
         "shard", F.pmod(F.xxhash64("key"), F.col("shards")))
-    index = stored(dealt.groupBy("size", "shard").applyInPandas(
+    index = stored(spread_groups(dealt, "size", "shard").groupBy("size", "shard").applyInPandas(
         _index, "size long, shard long, shards long, keys binary, copies binary, vectors binary,"
         " links binary"), "vector-shards")
     # Links have no direction: each pair of shards meets once.
@@ -183,7 +184,8 @@ def vector_links(distinct: DataFrame, min_cosine: float = MIN_COSINE, shard: int
                          .alias("left"), F.col("shard").alias("right"), "keys", "copies",
                          "vectors", "links")
     pair = ("size", "left", "right")
-    return left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInPandas(
+    left, right = (spread_groups(side, *pair).groupBy(*pair) for side in (left, right))
+    return left.cogroup(right).applyInPandas(
         _cell(min_cosine), "key binary, links long, root binary")
 
 
