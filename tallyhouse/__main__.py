@@ -27,10 +27,11 @@ def query_catalog() -> dict:
     """Every query function ``(spark, source_dir, ...)`` of the plan modules, by name."""
     from tallyhouse import jobs
     from tallyhouse.plans import (
-        bronze, checks, customers, gold, marts, models, profiling, reports, silver, sketches)
+        bronze, checks, customers, gold, inspection, marts, models, profiling, reports, silver,
+        sketches)
     catalog = {}
-    for module in (bronze, silver, gold, checks, marts, reports, profiling, customers, sketches,
-                   models, jobs):
+    for module in (bronze, silver, gold, checks, marts, reports, profiling, inspection, customers,
+                   sketches, models, jobs):
         for name, fn in vars(module).items():
             if not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
