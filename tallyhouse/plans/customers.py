@@ -23,7 +23,7 @@ from tallyhouse.plans.bronze import ACCEPTED_FEEDS_SQL, bronze_table
 from tallyhouse.plans.silver import (
     SILVER_TABLES_SQL, clean_customers, decode_customer_columns)
 from tallyhouse.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
-from tallyhouse.sources.storage import Warehouse, new_snapshot_id
+from tallyhouse.sources.storage import Commit, Warehouse, new_snapshot_id
 
 OTHER_COLUMNS = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
 
@@ -66,16 +66,15 @@ def merge_customer_batch(spark: SparkSession, batch: DataFrame, wh: Warehouse,
     The state keeps the winning *delivered* row per id, so later tie-breaks
     use the same columns as the Silver rule. The new state is written as a
     fresh snapshot and published with one commit; the table being read is
-    never overwritten.
+    never overwritten. Deliveries merged at the same time all end up in the state.
     """
-    current = wh.latest(scope)
-    rows = batch.select(*CUSTOMERS.columns)
-    if current is not None:
-        rows = spark.read.parquet(current.tables["state"]).unionByName(rows)
-    snapshot = new_snapshot_id()
-    path = wh.write(newest_versions(rows), "state", scope, snapshot)
-    wh.commit(scope, snapshot, {"state": path})
-    return spark.read.parquet(path)
+    def merged(current: Commit | None, snapshot: str) -> dict[str, str]:
+        rows = batch.select(*CUSTOMERS.columns)
+        if current is not None:
+            rows = spark.read.parquet(current.tables["state"]).unionByName(rows)
+        return {"state": wh.write(newest_versions(rows), "state", scope, snapshot)}
+
+    return spark.read.parquet(wh.update(scope, merged).tables["state"])
 
 
 def delivery_batches(bronze: DataFrame) -> list[DataFrame]:
@@ -100,25 +99,24 @@ def assign_stable_keys(spark: SparkSession, customers: DataFrame, wh: Warehouse,
 
     New ids are numbered after the largest key already given, in id order,
     with the same range-partitioned numbering as the dimensions. The
-    registry is published as a new snapshot.
+    registry is published as a new snapshot. Of two loads at the same time, the
+    second to finish numbers its customers again, after those of the first.
     """
-    current = wh.latest(scope)
     ids = customers.select(F.col("cst_id").alias("customer_id")).filter(
         F.col("customer_id").isNotNull()).distinct()
-    if current is None:
-        registry = None
-        new_ids, start = ids, 0
-    else:
-        registry = spark.read.parquet(current.tables["registry"])
-        new_ids = ids.join(registry.select("customer_id"), "customer_id", "left_anti")
-        start = registry.agg(F.max("customer_key")).first()[0] or 0
-    keyed, _ = surrogate_key(new_ids, "_pos", [F.col("customer_id").asc()])
-    fresh = keyed.select(F.col("customer_id"), (F.col("_pos") + start).alias("customer_key"))
-    result = fresh if registry is None else registry.unionByName(fresh)
-    snapshot = new_snapshot_id()
-    path = wh.write(result, "state", scope, snapshot)
-    wh.commit(scope, snapshot, {"registry": path})
-    return spark.read.parquet(path)
+
+    def extended(current: Commit | None, snapshot: str) -> dict[str, str]:
+        new_ids, start, registry = ids, 0, None
+        if current is not None:
+            registry = spark.read.parquet(current.tables["registry"])
+            new_ids = ids.join(registry.select("customer_id"), "customer_id", "left_anti")
+            start = registry.agg(F.max("customer_key")).first()[0] or 0
+        keyed, _ = surrogate_key(new_ids, "_pos", [F.col("customer_id").asc()])
+        fresh = keyed.select("customer_id", (F.col("_pos") + start).alias("customer_key"))
+        result = fresh if registry is None else registry.unionByName(fresh)
+        return {"registry": wh.write(result, "state", scope, snapshot)}
+
+    return spark.read.parquet(wh.update(scope, extended).tables["registry"])
 
 
 def normalize_identity(c: Column) -> Column:

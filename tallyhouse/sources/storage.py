@@ -8,16 +8,22 @@ previous tables readable, and no table is ever overwritten while being read.
 Each commit record is a small JSON file in a folder of its own, written through
 Spark's output committer: it appears all at once on any Hadoop-compatible file
 system, and jobs that publish at the same time don't touch each other's files.
+
+Tables that grow out of their own last version are published by :meth:`Warehouse.update`.
+Its record takes a name that only one successor of a commit can have, so of two jobs that
+build on the same version one is told to build again.
 """
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,6 +51,11 @@ class Commit:
     snapshot: str
     tables: dict[str, str]
     counts: dict[str, int]
+    committed_at: int = 0
+
+
+#: Local file systems look for the target first and rename then; one job at a time may do so.
+_RENAMING = threading.Lock()
 
 
 class Warehouse:
@@ -80,14 +91,58 @@ class Warehouse:
     def _log(self, scope: str) -> str:
         return f"{self.root}/_commits/scope={scope}"
 
+    def _write_record(self, commit: Commit, path: str) -> None:
+        record = [(commit.scope, commit.snapshot, commit.committed_at, commit.tables,
+                   commit.counts)]
+        self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.json(path)
+
     def commit(self, scope: str, snapshot: str, tables: dict[str, str],
                counts: dict[str, int] | None = None) -> Commit:
         """Publish ``tables`` (name -> snapshot path) under ``scope`` in one record."""
-        record = [(scope, snapshot, int(time.time() * 1000), dict(tables),
-                   {k: int(v) for k, v in (counts or {}).items()})]
-        (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
-         .write.json(f"{self._log(scope)}/{new_snapshot_id()}"))
-        return Commit(scope, snapshot, dict(tables), dict(counts or {}))
+        commit = Commit(scope, snapshot, dict(tables),
+                        {k: int(v) for k, v in (counts or {}).items()}, int(time.time() * 1000))
+        self._write_record(commit, f"{self._log(scope)}/{new_snapshot_id()}")
+        return commit
+
+    def update(self, scope: str, build: Callable[[Commit | None, str], dict[str, str]],
+               attempts: int = 20) -> Commit:
+        """Publish the tables that ``build`` makes from the newest commit of ``scope``.
+
+        ``build(newest, snapshot)`` writes them as ``snapshot`` and returns their paths. If
+        another job has published since ``newest``, nothing is published and ``build`` runs
+        again on that job's commit, so no update is lost. This holds wherever a rename is
+        atomic and never replaces its target, as on HDFS. On a local disk it holds
+        within one process. All writers of such a scope must use this method.
+        """
+        for _ in range(attempts):
+            newest, snapshot = self.latest(scope), new_snapshot_id()
+            tables = build(newest, snapshot)
+            # Later than the commit before, even if this machine's clock is behind.
+            now = max(int(time.time() * 1000), newest.committed_at + 1 if newest else 0)
+            commit = Commit(scope, snapshot, dict(tables), {}, now)
+            # Readers pass over folders that begin with an underscore.
+            waiting = f"{self.root}/_commits/_waiting/{snapshot}"
+            self._write_record(commit, waiting)
+            before = newest.snapshot if newest else "nothing"
+            if self._rename_to_new(waiting, f"{self._log(scope)}/after-{before}"):
+                return commit
+        raise RuntimeError(f"{scope}: other jobs published first {attempts} times in a row")
+
+    def _rename_to_new(self, source: str, target: str) -> bool:
+        """Rename a folder; False if ``target`` exists."""
+        context = self.spark.sparkContext
+        hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+        old, new = hadoop.Path(source), hadoop.Path(target)
+        new.getFileSystem(conf).mkdirs(new.getParent())
+        plain = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        with _RENAMING:
+            try:
+                hadoop.FileContext.getFileContext(old.toUri(), conf).rename(old, new, plain)
+            except Py4JJavaError as error:
+                if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+                    raise
+                return False
+        return True
 
     def commits(self) -> DataFrame:
         """Every commit of every scope (:data:`COMMIT_SCHEMA`)."""
@@ -140,7 +195,7 @@ class Warehouse:
         if row is None:
             return None
         return Commit(row["scope"], row["snapshot"], dict(row["tables"] or {}),
-                      dict(row["counts"] or {}))
+                      dict(row["counts"] or {}), row["committed_at"])
 
     def table(self, scope: str, name: str) -> DataFrame:
         """Read the published snapshot of table ``name`` in ``scope``."""

@@ -32,6 +32,32 @@ def test_jobs_that_publish_together_keep_every_commit(spark, warehouse):
     assert wh.latest("s1").snapshot in {f"{i:02d}" for i in range(1, 12, 2)}
 
 
+def test_loads_at_once_give_each_customer_one_key(spark, warehouse):
+    wh = Warehouse(spark)
+    loads = [spark.range(i * 10, i * 10 + 20).withColumnRenamed("id", "cst_id") for i in range(3)]
+    with ThreadPoolExecutor(3) as pool:
+        seen = [df.collect() for df in pool.map(
+            lambda load: customers.assign_stable_keys(spark, load, wh), loads)]
+    keys = dict(max(seen, key=len))
+    assert sorted(keys) == list(range(40)) and sorted(keys.values()) == list(range(1, 41))
+    assert all(keys[customer] == key for rows in seen for customer, key in rows)
+
+
+def test_an_update_builds_again_after_another_job_has_published(spark, warehouse):
+    wh = Warehouse(spark)
+    bases = []
+
+    def build(newest, snapshot):
+        bases.append(newest and newest.tables["t"])
+        if len(bases) == 1:
+            wh.update("s", lambda *_: {"t": "other"})
+        return {"t": "own"}
+
+    assert wh.update("s", build).tables == {"t": "own"}
+    assert bases == [None, "other"]
+    assert wh.latest("s").tables == {"t": "own"} and wh.commits().count() == 2
+
+
 def test_a_build_after_a_finished_one_loads_new_data(spark, warehouse, tmp_path):
     folder = str(tmp_path / "feeds")
     copied_feeds(spark, folder)
