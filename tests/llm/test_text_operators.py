@@ -309,6 +309,35 @@ def test_wrapped_and_dual_license_notices(spark):
         (103, 0, "MIT"), (104, 0, "Proprietary"), (104, 1, "Proprietary")]
 
 
+def test_license_versions_and_rarer_licenses(spark):
+    """Notices in many wordings, each on its own and inside prose; made up for the test."""
+    gpl = ("you can redistribute it and/or modify it under the terms of the GNU General Public "
+           "License as published by the Free Software Foundation")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, "
+           "are permitted provided that the following conditions are met:")
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any purpose with "
+           "or without fee is hereby granted, provided that the above notice appears.")
+    cases = [
+        (gpl + "; either version 2 of the License, or any later version.", "GPL-2.0"),
+        (gpl + ".", "GPL"), (gpl + ".\nLicensed under the Apache License, Version 1.1.", "GPL"),
+        (gpl.replace("General", "Lesser General") + "; version 2.1 of the License.", "LGPL-2.1"),
+        ("This work is licensed under version 2 of the GNU General Public License.", "GPL-2.0"),
+        ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
+        ("Licensed under the Apache License, Version 1.1.", "Apache-1.1"),
+        ("This file is subject to the terms of the Mozilla Public License, v. 1.1.", "MPL-1.1"),
+        ("Released under the 2-Clause BSD License.", "BSD-2-Clause"), (bsd, "BSD"), (isc, "ISC"),
+        ("Licensed under the Eclipse Public License, Version 1.0.", "EPL-1.0"),
+        ("\n".join(isc.split()), "ISC"), ("\n * ".join(gpl.split()) + ",\nversion 3", "GPL-3.0")]
+    data = [(i, f"Plain words number {i} about the weather and a walk.\nOther line {i}.")
+            for i in range(60)]
+    data += [(100 + i, "We went home early.\n" + text) for i, (text, _) in enumerate(cases)]
+    docs = rows(spark, data, "doc_id long, text string")
+    found = {(r["doc_id"], r["line"], r["license"])
+             for r in licenses.find_licenses(docs, licenses.train(docs)).collect()}
+    assert found == {(100 + i, 1, name) for i, (_, name) in enumerate(cases)} | {
+        (102, 2, "Apache-1.1")}
+
+
 def test_no_notice_is_confirmed_without_a_marked_word():
     for (_, text), (every, own) in licenses.notice_pairs().items():
         unmarked = [p for p in every if not re.search(licenses.MARKS, p)]
