@@ -9,6 +9,7 @@ when it is not.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -50,13 +51,18 @@ FACT_NAMES = {
 
 @dataclass
 class StarSchema:
-    """The three Gold tables of one build, with the dimensions' row counts."""
+    """The three Gold tables of one build, with the dimensions' row counts.
+
+    ``fact_with(product_columns, customer_columns)`` gives the fact with more columns of
+    its dimension rows, taken in the same lookups as the keys. Stored facts have none.
+    """
 
     dim_customers: DataFrame
     dim_products: DataFrame
     fact_sales: DataFrame
     customer_rows: int
     product_rows: int
+    fact_with: Callable[[Sequence[str], Sequence[str]], DataFrame] | None = None
 
 
 def customer_rows(ci: DataFrame, ca: DataFrame, la: DataFrame) -> DataFrame:
@@ -119,19 +125,24 @@ def build_dim_products(pi: DataFrame, pc: DataFrame) -> tuple[DataFrame, int]:
 
 def build_fact_sales(sd: DataFrame, products: DataFrame, customers: DataFrame,
                      product_rows: int | None = None,
-                     customer_rows_: int | None = None) -> DataFrame:
+                     customer_rows_: int | None = None,
+                     product_columns: Sequence[str] = (),
+                     customer_columns: Sequence[str] = ()) -> DataFrame:
     """Sales lines with the surrogate keys of their current product and customer.
 
     Misses (including NULL ids) keep the line with a NULL key; the current
-    product is used whatever the order date.
+    product is used whatever the order date. ``product_columns`` and
+    ``customer_columns`` of the same dimension rows follow the fact's own columns.
     """
     with_product = lookup_keys(sd, products, natural_key("sls_prd_key"),
-                               natural_key("product_number"), ["product_key"],
+                               natural_key("product_number"),
+                               ["product_key", *product_columns],
                                dim_rows=product_rows)
     with_both = lookup_keys(with_product, customers, F.col("sls_cust_id"),
-                            F.col("customer_id"), ["customer_key"],
+                            F.col("customer_id"), ["customer_key", *customer_columns],
                             dim_rows=customer_rows_)
-    return project_rename(with_both, FACT_NAMES)
+    return project_rename(
+        with_both, FACT_NAMES | {c: c for c in (*product_columns, *customer_columns)})
 
 
 def build_star(silver: dict[str, DataFrame]) -> StarSchema:
@@ -139,8 +150,12 @@ def build_star(silver: dict[str, DataFrame]) -> StarSchema:
     customers, n_customers = build_dim_customers(
         silver[CUSTOMERS.name], silver[DEMOGRAPHICS.name], silver[LOCATIONS.name])
     products, n_products = build_dim_products(silver[PRODUCTS.name], silver[CATEGORIES.name])
-    fact = build_fact_sales(silver[SALES.name], products, customers, n_products, n_customers)
-    return StarSchema(customers, products, fact, n_customers, n_products)
+
+    def fact_with(product_columns: Sequence[str], customer_columns: Sequence[str]) -> DataFrame:
+        return build_fact_sales(silver[SALES.name], products, customers, n_products, n_customers,
+                                product_columns, customer_columns)
+
+    return StarSchema(customers, products, fact_with((), ()), n_customers, n_products, fact_with)
 
 
 def star_from_feeds(spark: SparkSession, source_dir: str,

@@ -39,6 +39,8 @@ def _sum_or_null(c: str) -> Column:
 def with_product(star: StarSchema, cols: list[str], fact: DataFrame | None = None
                  ) -> DataFrame:
     """Fact rows with ``cols`` of their dim_products row (NULL without one)."""
+    if fact is None and star.fact_with is not None:
+        return star.fact_with(cols, ())
     return lookup_keys(fact if fact is not None else star.fact_sales, star.dim_products,
                        F.col("product_key"), F.col("product_key"), cols,
                        dim_rows=star.product_rows)
@@ -47,6 +49,8 @@ def with_product(star: StarSchema, cols: list[str], fact: DataFrame | None = Non
 def with_customer(star: StarSchema, cols: list[str], fact: DataFrame | None = None
                   ) -> DataFrame:
     """Fact rows with ``cols`` of their dim_customers row (NULL without one)."""
+    if fact is None and star.fact_with is not None:
+        return star.fact_with((), cols)
     return lookup_keys(fact if fact is not None else star.fact_sales, star.dim_customers,
                        F.col("customer_key"), F.col("customer_key"), cols,
                        dim_rows=star.customer_rows)
