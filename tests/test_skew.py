@@ -30,3 +30,10 @@ def test_salted_joins_match_reference_sql(spark, no_broadcast, query, sql):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
     assert_same(df, folder, sql)
+
+
+def test_marts_look_each_dimension_up_once(spark):
+    """Dimension columns come with the keys, by one join for each dimension."""
+    df = marts.sales_by_country_year(spark, data_dir("odd"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2
