@@ -10,6 +10,7 @@ from tallyhouse.schemas import CUSTOMERS, SALES
 from tallyhouse.streaming import (
     CustomerStreamPaths, DailyStreamPaths, IngestPaths, customer_changes, daily_totals,
     ingested_sales, late_lines, run_daily_sales_stream, run_newest_customers, run_sales_ingest)
+from tallyhouse.streaming.ingest import LISTING_TASKS, run_to_end, sales_file_stream
 
 # Made-up extract files: (file name, lines). Each line is
 # (order, product, customer, order_dt, ship_dt, due_dt, sales, qty, price).
@@ -149,3 +150,14 @@ def test_newest_customer_changes_across_restarts(spark, tmp_path):
     assert got == {(1, 1): ("Berg", day(2024, 1, 5), None), (2, 1): ("Dahl", None, None),
                    (2, 2): ("Dahl", day(2020, 1, 1), None), (3, 1): ("Ek", day(2024, 2, 2), None),
                    (1, 2): ("Falk", day(2024, 3, 3), day(2024, 1, 5))}
+
+
+def test_many_landed_files_are_listed_by_few_tasks(spark, tmp_path):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, during = spark.conf.get(setting), []
+    land(spark, str(tmp_path / "landing"), FILES[:1], 0)
+    run_to_end(spark, lambda: (
+        sales_file_stream(spark, str(tmp_path / "landing"), 10)
+        .writeStream.foreachBatch(lambda df, i: during.append(spark.conf.get(setting)))
+        .option("checkpointLocation", str(tmp_path / "checkpoint"))))
+    assert during == [str(LISTING_TASKS)] and spark.conf.get(setting) == before
