@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.silver import clean_sales
 from tallyhouse.schemas import SALES
 from tallyhouse.sources.widths import fits_widths
-from tallyhouse.streaming.ingest import sales_file_stream
+from tallyhouse.streaming.ingest import run_to_end, sales_file_stream
 
 ALLOWED_LATENESS = timedelta(days=30)
 
@@ -85,7 +85,10 @@ def daily_batch(batch: DataFrame, batch_id: int, paths: DailyStreamPaths,
 
 def _write_daily_outputs(spark: SparkSession, lines: DataFrame, batch_id: int,
                          paths: DailyStreamPaths, lateness: timedelta) -> None:
-    files = latest_dates(lines)
+    # Stored first: this reads the batch once, and the two other outputs need only the result.
+    recorded = f"{paths.progress}/batch_id={batch_id}"
+    latest_dates(lines).coalesce(1).write.mode("overwrite").parquet(recorded)
+    files = spark.read.schema("src_file string, file_max date").parquet(recorded)
     marks = watermarks(files, _recorded_files(spark, paths.progress, batch_id), lateness)
     # One row per file of this micro-batch (bounded by maxFilesPerTrigger).
     marked = lines.join(F.broadcast(marks), "src_file")
@@ -100,18 +103,16 @@ def _write_daily_outputs(spark: SparkSession, lines: DataFrame, batch_id: int,
      .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_quantity").alias("units"),
           F.sum("sls_sales").alias("revenue"))
      .write.mode("overwrite").parquet(f"{paths.partials}/batch_id={batch_id}"))
-    files.coalesce(1).write.mode("overwrite").parquet(f"{paths.progress}/batch_id={batch_id}")
 
 
 def run_daily_sales_stream(spark: SparkSession, paths: DailyStreamPaths,
                            max_files_per_trigger: int = 100,
                            lateness: timedelta = ALLOWED_LATENESS) -> None:
     """Process every file now in the landing folder, then stop (resumable)."""
-    query = (sales_file_stream(spark, paths.landing, max_files_per_trigger)
-             .writeStream.foreachBatch(lambda df, i: daily_batch(df, i, paths, lateness))
-             .option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_to_end(spark, lambda: (
+        sales_file_stream(spark, paths.landing, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda df, i: daily_batch(df, i, paths, lateness))
+        .option("checkpointLocation", paths.checkpoint)))
 
 
 def daily_totals(spark: SparkSession, paths: DailyStreamPaths) -> DataFrame:
