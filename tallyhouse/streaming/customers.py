@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyhouse.plans.customers import OTHER_COLUMNS
 from tallyhouse.plans.silver import decode_customer_columns
 from tallyhouse.schemas import CUSTOMERS
 from tallyhouse.sources.widths import fits_widths
-
-_RECORD = ", ".join(f"{c} string" for c in OTHER_COLUMNS) + ", cst_create_date date"
-_STATE = f"{_RECORD}, change bigint"
-_CHANGE = f"cst_id bigint, {_RECORD}, replaced_date date, change bigint"
+from tallyhouse.streaming.ingest import run_to_end
 
 
 @dataclass(frozen=True)
@@ -29,55 +23,57 @@ class CustomerStreamPaths:
     checkpoint: str
 
 
-def _order(record: tuple) -> tuple:
-    """Sorts records like the batch rule: latest date first, then the smallest values."""
-    *texts, created = record
-    return (-created.toordinal() if created else 1,
-            [(text is not None, text or "") for text in texts])
-
+def newest_records(records: DataFrame) -> DataFrame:
+    """(cst_id, record): each customer's newest record, as the batch warehouse picks it.
 
-def _newest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-            ) -> Iterator[pd.DataFrame]:
-    """Emit a customer's newest record if this batch changed it, and remember it."""
-    known = state.get if state.exists else None
-    best, change = (tuple(known[:-1]), known[-1]) if known else (None, 0)
-    before = best
-    for frame in frames:
-        columns = frame[[*OTHER_COLUMNS, "cst_create_date"]].astype(object)
-        for record in columns.where(columns.notna(), None).itertuples(index=False, name=None):
-            if best is None or _order(record) < _order(best):
-                best = record
-    if best != before:
-        change += 1
-        state.update((*best, change))
-        yield pd.DataFrame([(key[0], *best, before[-1] if before else None, change)],
-                           columns=["cst_id", *OTHER_COLUMNS, "cst_create_date", "replaced_date",
-                                    "change"])
+    Records compare by latest create date first, then by the smallest values; the first
+    is the newest. Records without an id belong to no customer and are left out.
+    """
+    age = F.coalesce(-F.unix_date("cst_create_date"), F.lit((1 << 31) - 1)).alias("age")
+    return (records.filter(fits_widths(CUSTOMERS)).filter("cst_id IS NOT NULL").groupBy("cst_id")
+            .agg(F.min(F.struct(age, *OTHER_COLUMNS, "cst_create_date")).alias("record")))
 
 
-def newest_customer_changes(records: DataFrame) -> DataFrame:
-    """A row for each time that a customer's newest record changes, from a stream of records.
+def customer_batch(records: DataFrame, batch_id: int, paths: CustomerStreamPaths) -> None:
+    """Write a row for each customer whose newest record this micro-batch changes.
 
     ``change`` counts a customer's changes from 1 and ``replaced_date`` is the create
-    date of the record before. Several changes within one micro-batch give one row.
-    The newest record is the one that the batch warehouse keeps, whatever the order of
-    arrival. Records without an id belong to no customer and are left out.
+    date of the record before. The changes of earlier batches tell what was known; each
+    batch owns one folder, so a replayed batch replaces its own rows with the same ones.
     """
-    changes = (records.filter(fits_widths(CUSTOMERS)).filter("cst_id IS NOT NULL")
-               .groupBy("cst_id").applyInPandasWithState(
-                   _newest, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout))
-    return changes.select("cst_id", "cst_key", *decode_customer_columns(), "cst_create_date",
-                          "replaced_date", "change")
+    newest = newest_records(records)
+    if batch_id > 0:
+        kept = f"cst_id bigint, change bigint, batch_id bigint, record {_type(newest, 'record')}"
+        known = (records.sparkSession.read.schema(kept).parquet(paths.changes)
+                 .filter(F.col("batch_id") < batch_id).groupBy("cst_id")
+                 .agg(F.max("change").alias("_changes"), F.min("record").alias("_known")))
+        newest = newest.join(known, "cst_id", "left").filter(
+            F.col("_known").isNull() | (F.col("record") < F.col("_known")))
+        replaced, change = F.col("_known.cst_create_date"), F.coalesce("_changes", F.lit(0)) + 1
+    else:
+        replaced, change = F.lit(None).cast("date"), F.lit(1)
+    (newest.select("cst_id", "record", "record.*", replaced.alias("replaced_date"),
+                   change.cast("bigint").alias("change"))
+     .select("cst_id", "cst_key", *decode_customer_columns(), "cst_create_date",
+             "replaced_date", "change", "record")
+     .write.mode("overwrite").parquet(f"{paths.changes}/batch_id={batch_id}"))
+
+
+def _type(df: DataFrame, column: str) -> str:
+    return df.schema[column].dataType.simpleString()
 
 
 def run_newest_customers(spark: SparkSession, paths: CustomerStreamPaths) -> None:
-    """Take in all records that have landed, then stop; a later call goes on from there."""
-    records = spark.readStream.schema(CUSTOMERS.schema).parquet(paths.landing)
-    (newest_customer_changes(records).writeStream.outputMode("append").format("parquet")
-     .option("path", paths.changes).option("checkpointLocation", paths.checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    """Take in all records that have landed, then stop; a later call goes on from there.
+
+    Several changes of a customer within one micro-batch give one row.
+    """
+    run_to_end(spark, lambda: (
+        spark.readStream.schema(CUSTOMERS.schema).parquet(paths.landing)
+        .writeStream.foreachBatch(lambda df, i: customer_batch(df, i, paths))
+        .option("checkpointLocation", paths.checkpoint)))
 
 
 def customer_changes(spark: SparkSession, paths: CustomerStreamPaths) -> DataFrame:
     """All changes that the stream has emitted."""
-    return spark.read.parquet(paths.changes)
+    return spark.read.parquet(paths.changes).drop("record", "batch_id")
