@@ -1,11 +1,11 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
-A multinomial logistic regression over hashed word n-grams, kept sparse by an L1
-penalty, gives each paragraph (a line with text) the probability of each licence
-family or of none. It is trained on the notices below, whole, in part and inside
-other text, and on a bounded sample of paragraphs from the documents as "none".
-Another part of that sample sets the probability that a family must exceed. Most
-word pairs of one of the family's notices must occur in the paragraph, too.
+A multinomial logistic regression over the notices' words, kept sparse by an L1 penalty,
+gives each paragraph (a line with text) the probability of each licence family or of none.
+It is trained on the notices below, alone and inside other text, and on every paragraph of
+the documents that has no notice as "none". These paragraphs also set the probability that
+a family must exceed. Most word pairs of one of the family's notices must occur in the
+paragraph, too.
 
 All versions of a licence are one family, so numbers count as equal words. The version is
 then read from the notice; where it states none, it stays unknown.
@@ -20,9 +20,11 @@ Everything runs as DataFrame operations inside the JVM.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,9 +88,8 @@ NAMES = {
 NONE = "none"
 FAMILIES = [NONE, *NOTICES]
 
-#: Paragraphs sampled from the documents for training and for calibration.
-SAMPLE_ROWS = 8000
-FEATURES = 1 << 14
+#: Weight in training of all paragraphs without a notice; each notice weighs 40.
+OTHERS_WEIGHT = 4000.0
 #: Share of a notice's word pairs that must occur in the paragraph.
 CONFIRMED_FROM = 0.7
 #: A notice with its version has at most this many words.
@@ -100,9 +101,9 @@ MARKS = ("licens|released|reserved|distribut|software|documentation|obtaining|pu
 _WORD = r"[\p{L}\p{N}]++(?:[.-][\p{L}\p{N}]++)*+"
 _NUMBER = r"\d+(?:\.\d+)*"
 #: Paragraphs with one of these may be notices and are no examples of "none".
-_SPEAKS_OF_RIGHTS = ("licen[cs]|copyright|rights reserved|public domain|creative commons|"
-                     "hereby granted|redistribut|distribute this software|unencumbered|"
-                     "associated documentation")
+_SPEAKS_OF_RIGHTS = ("licens", "licenc", "copyright", "rights reserved", "public domain",
+                     "creative commons", "hereby granted", "redistribut",
+                     "distribute this software", "unencumbered", "associated documentation")
 
 
 def words(text: Column) -> Column:
@@ -129,11 +130,22 @@ def notice_pairs() -> dict[tuple[str, str], tuple[set[str], set[str]]]:
             for key, own in every.items()}
 
 
-def _features(paragraphs: DataFrame) -> DataFrame:
-    tokens = paragraphs.withColumn("_words", words(F.col("paragraph")))
-    grams = tokens.withColumn("_grams", F.concat("_words", pairs(F.col("_words"))))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_grams",
-                     outputCol="_features").transform(grams)
+def notice_terms() -> list[str]:
+    """Every word of the notices: what the classifier looks for."""
+    return sorted({term for every, _ in notice_pairs().values() for pair in every
+                   for term in pair.split(" ")})
+
+
+def _terms(text: Column) -> Column:
+    """The :func:`notice_terms` that occur in ``text``, sorted."""
+    return F.sort_array(F.array_distinct(F.filter(
+        words(text), lambda word: word.isin(notice_terms()))))
+
+
+def _features(rows: DataFrame) -> DataFrame:
+    """Add ``_features``: which of the :func:`notice_terms` are in ``terms``."""
+    return CountVectorizerModel.from_vocabulary(
+        notice_terms(), "terms", "_features", minTF=1.0, binary=True).transform(rows)
 
 
 def split_paragraphs(docs: DataFrame) -> DataFrame:
@@ -142,17 +154,31 @@ def split_paragraphs(docs: DataFrame) -> DataFrame:
                        ).filter(F.trim("paragraph") != "")
 
 
-def _training_rows(sample: DataFrame, spark: SparkSession) -> DataFrame:
-    """(paragraph, label): notices alone and inside sampled text, and the sample itself."""
-    notices = spark.createDataFrame(
+def other_paragraphs(docs: DataFrame) -> DataFrame:
+    """(terms, paragraphs): all paragraphs without any notice, counted by the terms they hold."""
+    speaks = reduce(or_, (F.lower("paragraph").contains(part) for part in _SPEAKS_OF_RIGHTS))
+    return (split_paragraphs(docs).filter(~speaks)
+            .groupBy(_terms(F.col("paragraph")).alias("terms"))
+            .agg(F.count(F.lit(1)).alias("paragraphs")))
+
+
+def _training_rows(others: DataFrame) -> DataFrame:
+    """(terms, label, weight): notices alone and inside the most usual text, and all ``others``.
+
+    The notices' weight doesn't depend on the number of documents: all ``others``
+    together weigh ``OTHERS_WEIGHT``.
+    """
+    notices = others.sparkSession.createDataFrame(
         [(text, float(FAMILIES.index(name))) for name, texts in NOTICES.items() for text in texts],
-        "notice string, label double")
-    alone = notices.select(F.col("notice").alias("paragraph"), "label",
-                           F.explode(F.array_repeat(F.lit(0), 20))).drop("col")
-    around = sample.orderBy(F.xxhash64("paragraph", F.lit(1))).limit(20)
-    inside = notices.join(F.broadcast(around), F.lit(True)).select(
-        F.concat_ws(" ", F.substring("paragraph", 1, 200), "notice").alias("paragraph"), "label")
-    return alone.unionByName(inside).unionByName(sample.withColumn("label", F.lit(0.0)))
+        "notice string, label double").select(_terms(F.col("notice")).alias("notice"), "label")
+    alone = notices.select(F.col("notice").alias("terms"), "label", F.lit(20.0).alias("weight"))
+    usual = others.orderBy(F.desc("paragraphs"), "terms").limit(20).select("terms")
+    inside = notices.join(F.broadcast(usual), F.lit(True)).select(
+        F.array_union("notice", "terms").alias("terms"), "label", F.lit(1.0).alias("weight"))
+    total = others.agg(F.sum("paragraphs")).first()[0] or 1
+    return alone.unionByName(inside).unionByName(others.select(
+        "terms", F.lit(0.0).alias("label"),
+        (F.col("paragraphs") * (OTHERS_WEIGHT / total)).alias("weight")))
 
 
 class LicenseModel:
@@ -163,34 +189,31 @@ class LicenseModel:
         self.threshold = threshold
 
     def scores(self, paragraphs: DataFrame) -> DataFrame:
-        """Add ``probabilities``: of each family, in the order of NOTICES, against "none"."""
+        """Add ``probabilities``: of each family, in the order of NOTICES, against "none".
+
+        They follow from the ``terms`` of each row.
+        """
         every = vector_to_array("_probabilities")
         against = F.transform(F.slice(every, 2, len(NOTICES)), lambda p: p / (p + every[0]))
         return (self.classifier.transform(_features(paragraphs))
                 .withColumn("probabilities", against)
-                .drop("_features", "_grams", "_margins", "_probabilities", "_prediction"))
+                .drop("_features", "_margins", "_probabilities", "_prediction"))
 
 
-def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LicenseModel:
-    """Train on the notices and up to ``rows`` sampled paragraphs without any notice.
+def train(docs: DataFrame) -> LicenseModel:
+    """Train on the notices and on every paragraph of the documents without one.
 
-    They come from about ``rows`` documents, chosen by a hash of their id.
+    Paragraphs with the same terms are one weighted row, so the fit takes much less than
+    the documents. A family must be likelier than in any of those paragraphs.
     """
-    share = min(1.0, rows / max(1, docs.count()))
-    chosen = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= int(share * (1 << 30)))
-    plain = split_paragraphs(chosen).select("paragraph").filter(
-        ~F.lower("paragraph").rlike(_SPEAKS_OF_RIGHTS))
-    sample = stored(plain.orderBy(F.xxhash64("paragraph"), "paragraph").limit(rows),
-                    "license-sample")
-    fitted = F.pmod(F.xxhash64("paragraph", F.lit(2)), F.lit(2)) == 0
+    others = stored(other_paragraphs(docs), "license-examples")
     classifier = LogisticRegression(
         family="multinomial", elasticNetParam=1.0, regParam=1e-4, maxIter=20, tol=1e-4,
-        featuresCol="_features", labelCol="label", rawPredictionCol="_margins",
-        probabilityCol="_probabilities", predictionCol="_prediction",
-    ).fit(_features(_training_rows(sample.filter(fitted), docs.sparkSession).coalesce(2)))
+        featuresCol="_features", labelCol="label", weightCol="weight",
+        rawPredictionCol="_margins", probabilityCol="_probabilities",
+        predictionCol="_prediction").fit(_features(_training_rows(others)))
     model = LicenseModel(classifier, 0.5)
-    highest = model.scores(sample.filter(~fitted)).agg(
-        F.max(F.array_max("probabilities"))).first()[0]
+    highest = model.scores(others).agg(F.max(F.array_max("probabilities"))).first()[0]
     model.threshold = min(0.9, max(0.5, highest or 0.0))
     return model
 
@@ -279,7 +302,7 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     families = F.transform(F.array(*map(F.lit, NOTICES)), lambda name, at: F.struct(
         name.alias("family"), F.get("probabilities", at).alias("probability"),
         F.get("_overlaps", at).alias("overlap")))
-    likely = (model.scores(confirmed)
+    likely = (model.scores(confirmed.withColumn("terms", _terms(F.col("paragraph"))))
               .select("_row", "doc_id", "line", "last", "paragraph", "around", F.inline(families))
               .filter((F.col("probability") > model.threshold)
                       & (F.col("overlap") >= CONFIRMED_FROM)))

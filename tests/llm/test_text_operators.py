@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import chat, decontamination, hashing, licenses, main_text, warc
@@ -291,6 +292,16 @@ def test_license_notices_are_found_and_prose_is_not(spark):
         (100, 1, "MIT"), (None, 0, "Proprietary"), (104, 0, "Apache-2.0")}
 
 
+def test_the_license_classifier_learns_from_every_paragraph(spark):
+    docs = spark.range(9000).select(
+        F.col("id").alias("doc_id"), F.concat(
+            F.lit("This walk was free of rain.\nReleased under the MIT License.\nDay "), "id",
+            F.lit(" of the work.")).alias("text"))
+    others = {tuple(r["terms"]): r["paragraphs"]
+              for r in licenses.other_paragraphs(docs).collect()}
+    assert others == {("free", "of", "this"): 9000, ("0", "of", "the", "work"): 9000}
+
+
 def test_wrapped_and_dual_license_notices(spark):
     mit = ("/* Permission is hereby granted, free of charge, to any person obtaining a copy\n"
            " * of this software and associated documentation files (the \"Software\"), to deal\n */")
