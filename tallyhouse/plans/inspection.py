@@ -122,6 +122,19 @@ def unknown_customer_id_ranges(spark: SparkSession, source_dir: str,
     return unknown_id_ranges(silver[SALES.name], customers)
 
 
+def unbroken_days(row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Whether each day begins a new run: days in a row that know only one same price are a run.
+
+    ``row`` and ``column`` number the day and the price of each entry from 0, without gaps.
+    """
+    lowest, highest = np.full(row.max() + 1, column.max()), np.zeros(row.max() + 1, int)
+    np.minimum.at(lowest, row, column)
+    np.maximum.at(highest, row, column)
+    single = lowest == highest
+    same = single[1:] & single[:-1] & (lowest[1:] == lowest[:-1])
+    return np.concatenate([[True], ~same])
+
+
 def split_prices(days: np.ndarray, prices: np.ndarray, lines: np.ndarray,
                  period_cost: float = PERIOD_COST) -> list[tuple]:
     """Price periods of one product as (first day, price, lines, deviation).
@@ -130,9 +143,14 @@ def split_prices(days: np.ndarray, prices: np.ndarray, lines: np.ndarray,
     median of its lines' prices, its deviation the sum of their distances from it. The
     split has the least total deviation plus ``period_cost`` median prices for each
     period; ties go to fewer periods, then to the earliest second one, and so on.
+
+    The best split never parts a run of days with one same price: if it did, moving the
+    boundary to one end of the run would cost no more. So the work grows with the runs.
     """
     day, row = np.unique(days, return_inverse=True)
     price, column = np.unique(prices, return_inverse=True)
+    begins = unbroken_days(row, column)
+    day, row = day[begins], (begins.cumsum() - 1)[row]
     counts = np.zeros((len(day), len(price)))
     np.add.at(counts, (row, column), lines)
     # Lines, and their sum of prices, up to each day and up to each price.

@@ -198,6 +198,12 @@ def test_price_periods_equal_trying_all_splits(seed):
         tuple(map(float, p)) for p in best_split(days, prices, lines)]
 
 
+def test_days_with_one_same_price_are_one_run():
+    days, prices = np.array([0, 1, 1, 2, 3, 3, 4, 5]), np.array([0, 0, 0, 1, 1, 2, 1, 1])
+    assert inspection.unbroken_days(days, prices).tolist() == [
+        True, False, True, True, True, False]
+
+
 def test_price_change_is_found(spark):
     start = dt.date(2024, 1, 1)
     lines = [("p-1 ", start + dt.timedelta(d), 10.0 if d < 30 else 20.0) for d in range(60)]
