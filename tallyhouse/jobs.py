@@ -12,7 +12,6 @@ import hashlib
 from datetime import date
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,8 @@ from tallyhouse.schemas import (
     SALES, SILVER_SCHEMAS, Feed)
 from tallyhouse.sources.feeds import read_feed, read_feed_csv
 from tallyhouse.sources.storage import Warehouse, new_snapshot_id
-from tallyhouse.sources.widths import fits_widths, route_rows, width_violations
+from tallyhouse.sources.widths import (
+    accepted, fits_widths, rejected, route_rows, width_violations)
 
 BRONZE = "bronze"
 WAREHOUSE = "warehouse"
@@ -47,43 +47,28 @@ def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
     return spark.createDataFrame(rows, schema)
 
 
-def _write_routed(spark: SparkSession, wh: Warehouse, routed: DataFrame, feed,
-                  snapshot: str) -> tuple[str, dict[str, int]]:
-    """Write one feed's rows partitioned by ``route``; return the accepted path and counts.
-
-    Counts come from the written Parquet footers. A feed without accepted
-    rows gets an empty table of its declared schema.
-    """
-    staged = wh.write(routed, BRONZE, f"{feed.name}_routed", snapshot, partition_by=("route",))
-    counts = {route: _count_if_present(spark, f"{staged}/route={route}")
-              for route in ("ok", "malformed", "overwide")}
-    accepted = f"{staged}/route=ok"
-    if counts["ok"] == 0:
-        accepted = wh.write(spark.createDataFrame([], feed.schema), BRONZE, feed.name, snapshot)
-    return accepted, counts | {"_staged": staged}
-
-
 def load_feed(spark: SparkSession, source_dir: str, feed: Feed, wh: Warehouse, snapshot: str
               ) -> tuple[str, dict[str, int], DataFrame]:
-    """Write one Parquet feed in a single scan, split into accepted and over-wide rows.
+    """Write one Parquet feed, split into accepted and over-wide rows.
 
     Returns the path of the accepted rows, the row counts and every over-wide value.
+    Each part is written by a scan of its own: one write split by folder would first sort
+    all rows of a task by their folder, in memory that grows with the task's rows.
     """
-    routed = read_feed(spark, source_dir, feed).withColumn(
-        "route", F.when(fits_widths(feed), F.lit("ok")).otherwise(F.lit("overwide")))
-    accepted, counts = _write_routed(spark, wh, routed, feed, snapshot)
-    rejects = (spark.read.parquet(f"{counts['_staged']}/route=overwide") if counts["overwide"]
-               else spark.createDataFrame([], feed.schema))
-    return accepted, counts, width_violations(rejects, feed)
+    rows = read_feed(spark, source_dir, feed)
+    paths = {"ok": wh.write(accepted(rows, feed), BRONZE, feed.name, snapshot),
+             "overwide": wh.write(rejected(rows, feed), BRONZE, f"{feed.name}_overwide", snapshot)}
+    stored = {route: spark.read.schema(feed.schema).parquet(path) for route, path in paths.items()}
+    counts = {route: part.count() for route, part in stored.items()}
+    return paths["ok"], counts, width_violations(stored["overwide"], feed)
 
 
 def load_bronze_tables(spark: SparkSession, source_dir: str, max_rejects: int | None = None,
                        warehouse: Warehouse | None = None) -> tuple[list[tuple], str]:
     """Load the six feeds into a new Bronze snapshot and publish it.
 
-    One scan per feed: every row is tagged accepted or over-wide and written
-    partitioned by that tag, so the Bronze table and the quarantine come out
-    of the same pass, and both counts are read from Parquet footers.
+    Accepted and over-wide rows are written apart without a shuffle or a sort
+    (see :func:`load_feed`), and both counts are read from Parquet footers.
     Over-wide values go to the quarantine table with feed and column. If any
     feed has more rejected rows than ``max_rejects`` nothing is published and
     the previous Bronze tables stay current. Returns the per-feed counts and
@@ -331,12 +316,3 @@ def extracts_to_star(spark: SparkSession, source_dir: str, as_of: date | None =
     bronze = {f.name: spark.read.parquet(loaded.tables[f.name]) for f in FEEDS}
     publish_warehouse(spark, bronze, as_of or date.today(), wh)
     return sales_with_names(star_from_warehouse(spark, wh))
-
-
-def _count_if_present(spark: SparkSession, path: str) -> int:
-    try:
-        return spark.read.parquet(path).count()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0

@@ -52,3 +52,16 @@ def test_a_second_load_replaces_the_first_and_keeps_rejects(spark, warehouse):
     rejects = wh.table("tables/bronze.crm_cust_info", "load_rejects")
     want = bronze.load_rejects(spark, data_dir("odd")).filter("feed = 'crm_cust_info'")
     assert normalized(rejects.collect()) == normalized(want.collect())
+
+
+def test_loading_sales_does_not_sort_them(spark, warehouse, monkeypatch):
+    """A write split by folder sorts all rows of a task first."""
+    split, write = [], Warehouse.write
+
+    def noted(self, df, layer, table, snapshot, partition_by=()):
+        split.append(partition_by)
+        return write(self, df, layer, table, snapshot, partition_by)
+
+    monkeypatch.setattr(Warehouse, "write", noted)
+    tables.replace_bronze_sales(spark, data_dir("sf0.001"))
+    assert split and not any(split)
