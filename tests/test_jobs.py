@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse import jobs
 from tallyhouse.plans import bronze, checks, gold
 from tallyhouse.schemas import FEEDS, GOLD_SCHEMAS, SILVER_SCHEMAS
+from tallyhouse.sources.feeds import read_feed
 from tallyhouse.sources.storage import Warehouse
+from tallyhouse.sources.widths import rejected
 from tests.conftest import data_dir
 from tests.oracle import assert_same, normalized
 
@@ -27,6 +29,16 @@ def test_load_bronze_counts_and_tables(spark, warehouse):
     assert rows(wh.table("bronze", "load_rejects")) == rows(bronze.load_rejects(spark, SMALL))
 
 
+def test_load_bronze_keeps_over_wide_rows_apart(spark, warehouse):
+    jobs.load_bronze(spark, data_dir("odd"))
+    wh = Warehouse(spark)
+    for feed in FEEDS:
+        accepted = wh.latest("bronze").tables[feed.name]
+        over_wide = accepted.replace(f"/{feed.name}/", f"/{feed.name}_overwide/")
+        assert rows(spark.read.schema(feed.schema).parquet(over_wide)) == rows(
+            rejected(read_feed(spark, data_dir("odd"), feed), feed))
+
+
 def test_too_many_rejects_keeps_previous_bronze(spark, warehouse):
     jobs.load_bronze(spark, SMALL)
     wh = Warehouse(spark)
