@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpoint_dir
-
 #: Pairings whose total similarity differs by less than this count as equal.
 SAME_TOTAL = 1e-6
+#: A set of columns is first tested on one group of rows in so many.
+GROUPS_TRIED_FIRST = 64
+#: Most groups with differing rows that are compared by value at once.
+GROUPS_COMPARED = 10_000
 
 
 def smallest_hitting_sets(sets: Sequence[int], columns: int) -> list[int]:
@@ -28,37 +30,72 @@ def smallest_hitting_sets(sets: Sequence[int], columns: int) -> list[int]:
 def candidate_keys(rows: DataFrame) -> list[list[str]]:
     """All smallest sets of columns in which no two distinct rows agree.
 
-    Nulls are equal. Each set under test is grouped by. Two rows of a group that
+    Nulls are equal. Rows are grouped by each set under test. Two rows of a group that
     differ elsewhere refute the set, and every other set of columns that they agree in:
-    the next sets to test are the smallest ones that no such pair refutes. At most one
-    pattern of agreeing columns for each set of columns reaches the driver, and as the
-    groups keep two rows each, a frequent value costs no more than a rare one.
+    the next sets to test are the smallest ones that no such pair refutes.
+
+    One group in :data:`GROUPS_TRIED_FIRST` is enough to refute most sets. Those that pass
+    are tested on all groups, for which only hashes move: of the group, and the least and
+    the greatest of its rows. Groups whose rows seem to differ are then compared by value.
     """
-    checkpoint_dir(rows.sparkSession)
     columns = rows.columns
-    rows = rows.distinct().checkpoint()
-    every = F.struct(*columns)
-
-    def agreement(tested: int) -> DataFrame:
-        """Bits of the columns in which two rows agree that agree in ``tested``."""
-        keys = [F.col(c).alias(f"key{n}") for n, c in enumerate(columns) if tested >> n & 1]
-        pairs = rows.groupBy(*keys).agg(F.min(every).alias("a"), F.max(every).alias("b"))
+    whole = (1 << len(columns)) - 1
+
+    def grouped(tests: Sequence[int]) -> DataFrame:
+        """(tested, row, group): each row once for each tested set, with its group's hash."""
+        every = rows.select(F.struct(*columns).alias("row"),
+                            F.explode(F.array(*map(F.lit, tests))).alias("tested"))
+        return every.withColumn("group", F.xxhash64("tested", *_key_columns(columns)))
+
+    def agreements(groups: DataFrame) -> set[int]:
+        """Bits of the columns in which the first and the last row of a group agree.
+
+        At most one number for each set of columns reaches the driver, and as the groups
+        keep two rows each, a frequent value costs no more than a rare one.
+        """
+        keys = [k.alias(f"key{n}") for n, k in enumerate(_key_columns(columns))]
+        pairs = groups.groupBy("tested", *keys).agg(F.min("row").alias("a"), F.max("row").alias("b"))
         same = [F.when(F.col("a")[c].eqNullSafe(F.col("b")[c]), 1 << n).otherwise(0)
                 for n, c in enumerate(columns)]
-        return pairs.select(reduce(lambda x, y: x + y, same).cast("bigint").alias("same")).filter(
-            F.col("same") != (1 << len(columns)) - 1).distinct()
-
-    differing: set[int] = set()
+        found = pairs.select(reduce(lambda x, y: x + y, same).alias("same")).distinct()
+        return {r["same"] for r in found.collect()} - {whole}
+
+    def differing_groups(tests: Sequence[int]) -> list[int]:
+        """Hashes of groups with rows that differ, :data:`GROUPS_COMPARED` at most."""
+        # Null flags keep rows apart whose values only stand in other columns.
+        row = F.xxhash64(*[x for c in columns for x in (F.col("row")[c], F.col("row")[c].isNull())])
+        ends = grouped(tests).select("group", row.alias("hash")).groupBy("group").agg(
+            F.min("hash").alias("least"), F.max("hash").alias("greatest"))
+        return [r["group"] for r in ends.filter("least != greatest").select("group")
+                .limit(GROUPS_COMPARED).collect()]
+
+    agree: set[int] = set()
     proven: set[int] = set()
+
+    def unrefuted(tests: Sequence[int]) -> list[int]:
+        return [k for k in tests if not any(k & a == k for a in agree)]
+
     while True:
-        keys = smallest_hitting_sets(sorted(differing), len(columns))
+        keys = smallest_hitting_sets(sorted(whole - a for a in agree), len(columns))
         tests = [k for k in keys if k not in proven]
         if not tests:
             return [[c for n, c in enumerate(columns) if k >> n & 1] for k in keys]
-        found = reduce(DataFrame.union, map(agreement, tests)).distinct().collect()
-        agree = {r["same"] for r in found}
-        proven.update(k for k in tests if not any(k & a == k for a in agree))
-        differing.update((1 << len(columns)) - 1 - a for a in agree)
+        agree |= agreements(grouped(tests).filter(
+            F.pmod("group", F.lit(GROUPS_TRIED_FIRST)) == 0))
+        tests = unrefuted(tests)
+        if not tests:
+            continue
+        differing = differing_groups(tests)
+        if differing:
+            agree |= agreements(grouped(tests).filter(F.col("group").isin(differing)))
+        if len(differing) < GROUPS_COMPARED:  # all of them were compared
+            proven.update(unrefuted(tests))
+
+
+def _key_columns(columns: Sequence[str]) -> list[Column]:
+    """The columns of ``row`` that belong to the set of bits ``tested``; the others are null."""
+    return [F.when(F.col("tested").bitwiseAND(1 << n) != 0, F.col("row")[c])
+            for n, c in enumerate(columns)]
 
 
 def best_pairing(similarity: Sequence[Sequence[float]]) -> list[int]:

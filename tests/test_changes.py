@@ -4,17 +4,20 @@ import datetime as dt
 import itertools
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tallyhouse import refresh
+from tallyhouse.operators import discovery
 from tallyhouse.operators.discovery import best_pairing, candidate_keys, moved_columns
 from tallyhouse.operators.spelling import near_texts
 from tallyhouse.plans import gold, inspection, spelling
 from tallyhouse.plans.bronze import bronze_frames
 from tallyhouse.plans.silver import silver_frames
 from tallyhouse.schemas import CUSTOMERS, PRODUCTS, SALES
+from tallyhouse.session import checkpoint_dir
 from tallyhouse.sources.storage import Warehouse, new_snapshot_id
 from tallyhouse.tables import stored_star
 from tests.conftest import data_dir
@@ -106,6 +109,21 @@ def test_candidate_keys_equal_trying_all_sets(spark, seed):
     assert sorted(candidate_keys(frame)) == smallest_keys(table, columns)
 
 
+def test_candidate_keys_with_few_groups_compared_at_once(spark, monkeypatch):
+    """Sets stay in question until all groups whose rows differ have been compared."""
+    monkeypatch.setattr(discovery, "GROUPS_COMPARED", 1)
+    rows = [(n, n % 7, n // 7, None if n % 3 else n) for n in range(60)] + [(59, 3, 9, 1)]
+    frame = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    assert sorted(candidate_keys(frame)) == smallest_keys(rows, ["a", "b", "c", "d"])
+
+
+def test_candidate_keys_store_no_copy_of_the_rows(spark):
+    stored = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(stored.rglob("*"))
+    assert candidate_keys(spark.range(50).selectExpr("id", "id % 5 AS rest")) == [["id"]]
+    assert set(stored.rglob("*")) <= before
+
+
 def test_candidate_keys_of_an_empty_table(spark):
     assert candidate_keys(spark.createDataFrame([], "a int, b int")) == [["a"], ["b"]]
 
