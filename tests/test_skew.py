@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyhouse.operators import joins
 from tallyhouse.plans import gold, marts, profiling
 from tests.conftest import data_dir
 from tests.oracle import assert_same
@@ -37,3 +38,19 @@ def test_marts_look_each_dimension_up_once(spark):
     df = marts.sales_by_country_year(spark, data_dir("odd"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join LeftOuter") == 2
+
+
+def test_yearly_growth_builds_the_fact_once(spark):
+    """The year before is found among the totals, not by building them again."""
+    df = marts.category_yoy_growth(spark, data_dir("odd"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2
+
+
+@pytest.mark.parametrize("buckets", [1, 4096])
+def test_hot_keys_are_told_from_others_in_their_bucket(spark, monkeypatch, buckets):
+    monkeypatch.setattr(joins, "KEY_BUCKETS", buckets)
+    keys = [None] * 100 + [7] * 30 + [8] * 9 + list(range(100, 961))
+    frame = spark.createDataFrame([(k,) for k in keys], "key int")
+    assert joins.hot_keys(frame, "key", 0.01) == [7]
+    assert joins.hot_keys(frame, "key", 0.05) == []
