@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.operators import joins
 from tallyhouse.plans import gold, marts, profiling
+from tallyhouse.schemas import GOLD_SCHEMAS
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -54,3 +55,13 @@ def test_hot_keys_are_told_from_others_in_their_bucket(spark, monkeypatch, bucke
     frame = spark.createDataFrame([(k,) for k in keys], "key int")
     assert joins.hot_keys(frame, "key", 0.01) == [7]
     assert joins.hot_keys(frame, "key", 0.05) == []
+
+
+def test_rows_meet_customers_before_they_take_product_texts(spark):
+    """A shuffle for many customers shouldn't carry the texts of the products."""
+    star = gold.StarSchema(
+        spark.createDataFrame([], GOLD_SCHEMAS["dim_customers"]),
+        spark.createDataFrame([], GOLD_SCHEMAS["dim_products"]),
+        spark.createDataFrame([], GOLD_SCHEMAS["fact_sales"]), 0, 0)
+    plan = gold.sales_with_names(star)._jdf.queryExecution().analyzed().toString()
+    assert plan.rindex("last_name") < plan.rindex("subcategory")
