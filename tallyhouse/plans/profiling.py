@@ -161,23 +161,35 @@ def orphan_reasons(sales: DataFrame, products: DataFrame, customers: DataFrame)
 
 
 def null_profile(df: DataFrame, feed_name: str) -> DataFrame:
-    """rows, nulls, blanks and exact distinct values of every column of one feed."""
-    aggs, items = [], []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        is_text = isinstance(field.dataType, T.StringType)
-        blank = F.count(F.when(F.trim(c) == "", 1)) if is_text else F.lit(0).cast("bigint")
-        aggs += [F.count(F.when(c.isNull(), 1)).alias(f"{field.name}__nulls"),
-                 blank.alias(f"{field.name}__blanks"),
-                 F.count_distinct(c).alias(f"{field.name}__distinct")]
-        items.append(F.struct(F.lit(field.name).alias("column_name"),
-                              F.col(f"{field.name}__nulls").alias("nulls"),
-                              F.col(f"{field.name}__blanks").alias("blanks"),
-                              F.col(f"{field.name}__distinct").alias("distinct_values")))
-    totals = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
-    return totals.select(F.lit(feed_name).alias("feed"), F.col("_rows").alias("rows"),
-                         F.inline(F.array(*items))).select(
-        "feed", "column_name", "rows", "nulls", "blanks", "distinct_values")
+    """rows, nulls, blanks and exact distinct values of every column of one feed.
+
+    Each column's values are counted as texts, in rows of their own. Counting the distinct
+    values of all columns at once would keep a row as wide as the feed for every value.
+    """
+    fields = df.schema.fields
+    position = F.col("position")
+    values = (df.select(F.posexplode(F.array(*[F.col(f.name).cast("string") for f in fields]))
+                        .alias("position", "value"))
+              .groupBy("position", "value").agg(F.count(F.lit(1)).alias("n")))
+    # A feed without rows still has its columns.
+    columns = df.sparkSession.range(len(fields)).select(
+        F.col("id").cast("int").alias("position"), F.lit(None).cast("string").alias("value"),
+        F.lit(0).cast("bigint").alias("n"))
+    is_text = position.isin([i for i, f in enumerate(fields)
+                             if isinstance(f.dataType, T.StringType)])
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    names = F.array(*[F.lit(f.name) for f in fields])
+    return (values.unionByName(columns).groupBy("position")
+            .agg(F.sum("n").alias("rows"),
+                 rows_where(F.col("value").isNull()).alias("nulls"),
+                 rows_where(is_text & (F.trim("value") == "")).alias("blanks"),
+                 F.count("value").alias("distinct_values"))
+            .select(F.lit(feed_name).alias("feed"),
+                    F.element_at(names, position + 1).alias("column_name"),
+                    "rows", "nulls", "blanks", "distinct_values"))
 
 
 def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
