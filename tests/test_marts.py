@@ -1,5 +1,7 @@
 """Analytics marts against their reference SQL."""
 
+import re
+
 import pytest
 
 from tallyhouse.plans import customers, marts, silver
@@ -44,3 +46,11 @@ def test_mart_matches_reference_sql(spark, name, dataset):
     query, sql = CASES[name]
     folder = data_dir(dataset)
     assert_same(query(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("query", [
+    marts.repeat_purchase_rate], ids=lambda q: q.__name__)
+def test_lines_are_dealt_out_by_order_before_orders_are_counted(spark, query):
+    """Else a task keeps every order of its file split in memory."""
+    plan = query(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[.*order_number", plan)

@@ -34,6 +34,16 @@ def test_salted_joins_match_reference_sql(spark, no_broadcast, query, sql):
     assert_same(df, folder, sql)
 
 
+def test_shuffled_lookups_deal_their_rows_out(spark):
+    """Few partitions, merged by their size in bytes, would have to sort a lot of rows each."""
+    lines, products = spark.range(9).toDF("line"), spark.range(3).toDF("product")
+    found = joins.lookup_keys(lines, products, lines["line"], products["product"], ["product"],
+                              max_rows=0)
+    assert "RepartitionByExpression" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r["line"] for r in found.filter("product = line").collect()) == [0, 1, 2]
+    assert found.count() == 9
+
+
 def test_marts_look_each_dimension_up_once(spark):
     """Dimension columns come with the keys, by one join for each dimension."""
     df = marts.sales_by_country_year(spark, data_dir("odd"))
