@@ -49,7 +49,7 @@ def test_mart_matches_reference_sql(spark, name, dataset):
 
 
 @pytest.mark.parametrize("query", [
-    marts.customer_order_summary, marts.repeat_purchase_rate], ids=lambda q: q.__name__)
+    marts.sales_by_month_category, marts.customer_order_summary, marts.repeat_purchase_rate], ids=lambda q: q.__name__)
 def test_lines_are_dealt_out_by_order_before_orders_are_counted(spark, query):
     """Else a task keeps every order of its file split in memory."""
     plan = query(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
