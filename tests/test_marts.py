@@ -49,8 +49,11 @@ def test_mart_matches_reference_sql(spark, name, dataset):
 
 
 @pytest.mark.parametrize("query", [
-    marts.sales_by_month_category, marts.customer_order_summary, marts.repeat_purchase_rate], ids=lambda q: q.__name__)
-def test_lines_are_dealt_out_by_order_before_orders_are_counted(spark, query):
+    marts.sales_by_month_category, marts.customer_order_summary, marts.rfm_scores,
+    marts.repeat_purchase_rate], ids=lambda q: q.__name__)
+def test_lines_are_dealt_out_by_order_before_orders_are_counted(spark, monkeypatch, query):
     """Else a task keeps every order of its file split in memory."""
+    monkeypatch.setattr(marts, "equal_groups", lambda rows, value, tie, groups, name:
+                        rows.withColumn(name, value))
     plan = query(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"RepartitionByExpression \[.*order_number", plan)
